@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.operators import daily as ops
-from stormline.operators.windows import rolling_mean
+from stormline.operators.features import build_features
+from stormline.operators.windows import chronological_split, rolling_mean
 from stormline.schema import DAILY_COLUMNS, MEASUREMENTS, STATION, TIME
 from stormline.sources.tables import read_readings
 
@@ -53,3 +54,14 @@ def future_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.future_calendar(read_readings(spark, tables_dir), 100)
 
 
+
+
+def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest's training table per station and day, with tomorrow's maximum as target."""
+    return build_features(ops.summarize_days(read_readings(spark, tables_dir)))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronological split of each station's feature rows: earliest 80% train, rest test."""
+    features = build_features(ops.summarize_days(read_readings(spark, tables_dir)))
+    return chronological_split(features.select(STATION, TIME)).select(STATION, TIME, "split")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily
+from stormline.plans import daily, explore
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -12,4 +12,18 @@ JOBS = {
     "daily_anomaly_heatwave": daily.daily_anomaly_heatwave,
     "heatwave_episodes": daily.heatwave_episodes,
     "future_calendar": daily.future_calendar,
+    "daily_features": daily.daily_features,
+    "train_test_split": daily.train_test_split,
+    "hourly_profile_report": explore.hourly_profile_report,
+    "hourly_profile_scaled": explore.hourly_profile_scaled,
+    "temperature_mean_median": explore.temperature_mean_median,
+    "hourly_mean_median": explore.hourly_mean_median,
+    "yearly_hourly_profile": explore.yearly_hourly_profile,
+    "seasonal_means": explore.seasonal_means,
+    "enrich_season_mean": explore.enrich_season_mean,
+    "hourly_calendar_features": explore.hourly_calendar_features,
+    "hourly_time_slice": explore.hourly_time_slice,
+    "ten_year_window": explore.ten_year_window,
+    "null_audit": explore.null_audit,
+    "archive_quality_report": explore.archive_quality_report,
 }

@@ -31,6 +31,8 @@ def _norm_value(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
@@ -46,7 +48,7 @@ def _rows(df: pd.DataFrame, columns: list[str], date_columns: set[str]) -> list[
     out = []
     frame = df[columns].copy()
     for c in date_columns:
-        frame[c] = [None if v is None or v is pd.NaT else pd.Timestamp(v).strftime("%Y-%m-%d") for v in frame[c]]
+        frame[c] = [None if v is None or pd.isna(v) else pd.Timestamp(v).strftime("%Y-%m-%d") for v in frame[c]]
     for rec in frame.itertuples(index=False, name=None):
         out.append(tuple(_norm_value(v) for v in rec))
     return out
