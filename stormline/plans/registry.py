@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily, explore
+from stormline.plans import daily, explore, stats
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -26,4 +26,12 @@ JOBS = {
     "ten_year_window": explore.ten_year_window,
     "null_audit": explore.null_audit,
     "archive_quality_report": explore.archive_quality_report,
+    "correlation_matrix": stats.correlation_matrix,
+    "core_correlation_lower": stats.core_correlation_lower,
+    "lagged_correlation": stats.lagged_correlation,
+    "pressure_temperature_ccf": stats.pressure_temperature_ccf,
+    "seasonal_quartiles": stats.seasonal_quartiles,
+    "seasonal_density": stats.seasonal_density,
+    "approx_hourly_median": stats.approx_hourly_median,
+    "approx_seasonal_quantiles": stats.approx_seasonal_quantiles,
 }
