@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily, explore, stats
+from stormline.plans import daily, explore, ingest, stats
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -34,4 +34,11 @@ JOBS = {
     "seasonal_density": stats.seasonal_density,
     "approx_hourly_median": stats.approx_hourly_median,
     "approx_seasonal_quantiles": stats.approx_seasonal_quantiles,
+    "expand_payloads": ingest.expand_payloads,
+    "payload_validation": ingest.payload_validation,
+    "conform_batch": ingest.conform_batch,
+    "ingest_payloads": ingest.ingest_payloads,
+    "dropped_corrections": ingest.dropped_corrections,
+    "migrate_legacy_schema": ingest.migrate_legacy_schema,
+    "merge_legacy_archive": ingest.merge_legacy_archive,
 }
