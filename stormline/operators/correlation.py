@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from stormline.operators.series import number_rows, reading_order
 from stormline.schema import MEASUREMENTS, STATION
+from stormline.session import ship_package
 
 
 def _corr(y: str, x: str) -> Column:
@@ -146,6 +147,7 @@ def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) ->
     twice regardless of the number of lags.  ``sx`` and ``sy`` are population
     deviations; a constant side gives NULL.
     """
+    ship_package(readings.sparkSession)
     block = max_lag + 1
     numbered = number_rows(readings, reading_order(MEASUREMENTS))
     stats = readings.groupBy(STATION).agg(

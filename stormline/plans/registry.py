@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily, explore, ingest, stats
+from stormline.plans import daily, explore, forecast, ingest, stats
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -41,4 +41,10 @@ JOBS = {
     "dropped_corrections": ingest.dropped_corrections,
     "migrate_legacy_schema": ingest.migrate_legacy_schema,
     "merge_legacy_archive": ingest.merge_legacy_archive,
+    "forecast_rf_report": forecast.forecast_rf_report,
+    "forest_holdout_metrics": forecast.forest_holdout_metrics,
+    "forest_holdout_predictions": forecast.forest_holdout_predictions,
+    "forest_feature_importance": forecast.forest_feature_importance,
+    "additive_fit": forecast.additive_fit,
+    "forecast_additive_report": forecast.forecast_additive_report,
 }

@@ -48,3 +48,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/stormline/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs with grouped pandas functions run library code on executors.  When
+    the package is not installed there, it is zipped on the driver and
+    distributed with ``addPyFile`` (what ``--py-files`` does at submit time).
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="stormline-pyfiles-"), "stormline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Write an intermediate table to the reliable checkpoint folder and cut its lineage.
+
+    Used where one intermediate (such as the daily table) feeds several
+    branches of a job: it is computed once, and a lost executor re-reads it
+    instead of recomputing it from the raw archive.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
