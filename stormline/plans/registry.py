@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily, explore, forecast, ingest, stats
+from stormline.plans import daily, dashboard, explore, forecast, ingest, stats, streams
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -47,4 +47,9 @@ JOBS = {
     "forest_feature_importance": forecast.forest_feature_importance,
     "additive_fit": forecast.additive_fit,
     "forecast_additive_report": forecast.forecast_additive_report,
+    "dashboard_export": dashboard.dashboard_export,
+    "streaming_daily_summary": streams.streaming_daily_summary,
+    "streaming_heatwave_state": streams.streaming_heatwave_state,
+    "streaming_hourly_profile": streams.streaming_hourly_profile,
+    "streaming_ingest_payloads": streams.streaming_ingest_payloads,
 }
