@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.operators import audit, profiles
 from stormline.schema import ARCHIVE_COLUMNS, STATION, TIME
+from stormline.operators.select import trailing_period
+from stormline.sources.ingest import replace_table
 from stormline.sources.tables import read_archive, read_readings, read_table
+from stormline.sources.tables import readings as readings_of
 
 
 def hourly_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,13 +82,18 @@ def hourly_time_slice(
 
 def ten_year_window(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-31", days: int = 3650) -> DataFrame:
     """Readings whose calendar day lies from ``as_of - days`` to ``as_of``, both included."""
-    last = dt.date.fromisoformat(as_of)
-    first = last - dt.timedelta(days=days)
-    lo = f"{first.isoformat()} 00:00:00"
-    hi = f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00"
-    readings = read_readings(spark, tables_dir)
-    window = readings.where((F.col(TIME) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(TIME) < F.lit(hi).cast("timestamp_ntz")))
-    return window.select(*ARCHIVE_COLUMNS)
+    return trailing_period(read_readings(spark, tables_dir), as_of, days).select(*ARCHIVE_COLUMNS)
+
+
+def rewrite_with_season_mean(spark: SparkSession, archive_path: str, staging_path: str) -> None:
+    """Replace the archive table at ``archive_path`` with its rows plus the seasonal mean column.
+
+    A rerun recomputes the column from the stored readings and yields the
+    same table.
+    """
+    archive = spark.read.parquet(archive_path)
+    means = profiles.seasonal_means(readings_of(archive))
+    replace_table(profiles.enrich_with_season_mean(archive, means), archive_path, staging_path)
 
 
 def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
