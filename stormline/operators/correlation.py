@@ -40,20 +40,34 @@ def _long(stats: DataFrame, keys: list[str], rows: list[tuple], names: tuple[str
 def pairwise_stats(readings: DataFrame, pairs: list[tuple[str, str]], keys: list[str]) -> DataFrame:
     """Per group and pair ``(a, b)``: rows where both are present and Pearson r over them.
 
-    Each reading is unpivoted into one row per pair whose sides are both
-    present, then aggregated per ``(group, pair)``.  This keeps a handful of
-    aggregates per row (hundreds of aggregate columns in one wide row would
-    not fit in generated code) and partial aggregation keeps the shuffle at
-    one row per group and pair per task.
+    Each reading's values go into one array; exploding the pair numbers and
+    looking both sides up by position unpivots it into one row per pair whose
+    sides are both present.  This keeps the generated code small (hundreds of
+    aggregate columns in one wide row would not fit in it), the integer pair
+    key keeps the hash aggregation cheap, and partial aggregation keeps the
+    shuffle at one row per group and pair per task.
     """
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("_a"), F.lit(b).alias("_b"), F.col(a).alias("_x"), F.col(b).alias("_y"))
-            for a, b in pairs
-        ]
+    columns = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    first = F.array(*[F.lit(columns.index(a) + 1) for a, _ in pairs])
+    second = F.array(*[F.lit(columns.index(b) + 1) for _, b in pairs])
+    values = readings.select(*keys, F.array(*columns).alias("_v"))
+    long = values.select(*keys, "_v", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_p"))
+    long = long.select(
+        *keys,
+        "_p",
+        F.element_at("_v", F.element_at(first, F.col("_p") + 1)).alias("_x"),
+        F.element_at("_v", F.element_at(second, F.col("_p") + 1)).alias("_y"),
+    ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    stats = long.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("n_pairs"), _corr("_y", "_x").alias("corr"))
+    firsts = F.array(*[F.lit(a) for a, _ in pairs])
+    seconds = F.array(*[F.lit(b) for _, b in pairs])
+    return stats.select(
+        *keys,
+        F.element_at(firsts, F.col("_p") + 1).alias("_a"),
+        F.element_at(seconds, F.col("_p") + 1).alias("_b"),
+        "n_pairs",
+        "corr",
     )
-    long = readings.select(*keys, F.inline(arr)).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    return long.groupBy(*keys, "_a", "_b").agg(F.count(F.lit(1)).alias("n_pairs"), _corr("_y", "_x").alias("corr"))
 
 
 def correlation_matrix(readings: DataFrame, columns: list[str] = MEASUREMENTS, keys: list[str] = (STATION,)) -> DataFrame:

@@ -87,3 +87,36 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time) and ``settings``.
+
+    Identical inputs give the same digest, so an expensive result stored
+    under it can be reused until a file is added, replaced or removed.
+    """
+    import hashlib
+
+    digest = hashlib.sha256(repr(settings).encode())
+    for path in paths:
+        fs, jpath = _hadoop_fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        for entry in sorted(entries):
+            digest.update(repr(entry).encode())
+    return digest.hexdigest()[:32]
