@@ -120,3 +120,21 @@ def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
         for entry in sorted(entries):
             digest.update(repr(entry).encode())
     return digest.hexdigest()[:32]
+
+
+def stored_once(spark: SparkSession, name: str, inputs: list[str], build, schema=None, *settings):
+    """Compute ``build()`` once per application and input state, then read the stored table.
+
+    Several jobs of one session often start from the same derived table
+    (the distinct readings, the per-station model fits).  The first caller
+    writes it under the checkpoint folder, keyed by the application, a
+    fingerprint of the input files and ``settings``; later callers read it.
+    A stored table is written in full before its ``_SUCCESS`` marker
+    appears, so a failed write is recomputed, never half-read.
+    """
+    key = fingerprint(spark, inputs, name, spark.sparkContext.applicationId, *settings)
+    store = f"{checkpoint_root(spark)}/stormline/{name}/{key}"
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(store)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(store)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import nan_to_null
-from stormline.schema import MEASUREMENTS, STATION, TABLE_SCHEMAS, TIME
+from stormline.schema import ARCHIVE_SCHEMA, MEASUREMENTS, STATION, TABLE_SCHEMAS, TIME
+from stormline.session import stored_once
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,11 +42,19 @@ def readings(archive: DataFrame) -> DataFrame:
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct dated readings of the archive.
 
-    De-duplication compares whole rows, so it reads every column: two rows
-    that differ in any measurement are two readings, even where a job then
-    only looks at temperature.
+    De-duplication compares whole rows, so it reads every column and
+    shuffles the whole archive: two rows that differ in any measurement are
+    two readings, even where a job then only looks at temperature.  Nearly
+    every analysis starts here, so the distinct readings are stored once per
+    session and archive state (sorted by time within files, so time filters
+    skip row groups) and shared by the jobs that follow.
     """
-    return readings(read_archive(spark, tables_dir))
+    path = table_path(tables_dir, "hourly_weather")
+
+    def build() -> DataFrame:
+        return readings(read_archive(spark, tables_dir)).sortWithinPartitions(STATION, TIME)
+
+    return stored_once(spark, "readings", [path], build, ARCHIVE_SCHEMA)
 
 
 def station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
