@@ -42,6 +42,7 @@ JOBS = {
     "migrate_legacy_schema": ingest.migrate_legacy_schema,
     "merge_legacy_archive": ingest.merge_legacy_archive,
     "forecast_rf_report": forecast.forecast_rf_report,
+    "forecast_rf_rolling": forecast.forecast_rf_rolling,
     "forest_holdout_metrics": forecast.forest_holdout_metrics,
     "forest_holdout_predictions": forecast.forest_holdout_predictions,
     "forest_feature_importance": forecast.forest_feature_importance,

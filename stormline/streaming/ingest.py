@@ -50,7 +50,7 @@ def payload_batch_writer(spark: SparkSession, archive: DataFrame, run_dir: str):
         readings = expand(checked.where("valid"))
         best = earliest_per_key(readings, [c for c in MEASUREMENTS if c in readings.columns])
         rows, _ = conform_to_schema(best, ARCHIVE_SCHEMA)
-        fresh = new_rows(rows, archive_keys)
+        fresh = new_rows(rows, archive_keys, bound_by_time=True)
         earlier = _appended_before(spark, f"{run_dir}/appended", batch_id)
         if earlier is not None:
             fresh = new_rows(fresh, earlier)
