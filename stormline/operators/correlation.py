@@ -156,9 +156,11 @@ def _block_lag_sums(x_ext: pd.Series, y_block: pd.Series, max_lag: pd.Series) ->
 def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) -> DataFrame:
     """ccf(k) = sum_t (x[t+k]-mx)(y[t]-my) / (n sx sy) for k = 0..min(max_lag, n-1).
 
-    Rows are numbered per station, cut into blocks of ``max_lag + 1`` rows,
-    and each block meets only the next one, so every row crosses the shuffle
-    twice regardless of the number of lags.  ``sx`` and ``sy`` are population
+    Rows are numbered per station and cut into blocks of ``max_lag + 1``
+    rows.  Every row is grouped with its own block and, as continuation,
+    with the block before, so one grouping brings each block together with
+    the rows its lags reach: each row crosses the shuffle twice whatever the
+    number of lags, and no group exceeds two blocks.  ``sx`` and ``sy`` are population
     deviations; a constant side gives NULL.
     """
     ship_package(readings.sparkSession)
@@ -178,13 +180,19 @@ def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) ->
         (F.col(y) - F.col("_my")).alias("_y"),
         F.floor((F.col("t") - 1) / block).alias("_b"),
     )
-    blocks = centred.groupBy(STATION, "_b").agg(
-        F.sort_array(F.collect_list(F.struct("t", "_x", "_y"))).alias("_rows")
+    # Each row belongs to its own block and, as the continuation, to the one before.
+    roles = F.array(
+        F.struct(F.col("_b").alias("_blk"), F.lit(True).alias("_own")),
+        F.struct((F.col("_b") - 1).alias("_blk"), F.lit(False).alias("_own")),
     )
-    blocks = blocks.select(STATION, "_b", F.col("_rows._x").alias("_xs"), F.col("_rows._y").alias("_ys"))
-    nxt = blocks.select(STATION, (F.col("_b") - 1).alias("_b"), F.col("_xs").alias("_xn"))
-    joined = blocks.join(nxt, [STATION, "_b"], "left")
-    x_ext = F.concat(F.col("_xs"), F.coalesce(F.col("_xn"), F.array().cast("array<double>")))
+    tagged = centred.select(STATION, "t", "_x", "_y", F.inline(roles)).where(F.col("_blk") >= 0)
+    entry = F.struct("t", "_x", "_y")
+    joined = tagged.groupBy(STATION, "_blk").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_own"), entry))).alias("_mine"),
+        F.sort_array(F.collect_list(F.when(~F.col("_own"), F.struct("t", "_x")))).alias("_next"),
+    ).where(F.size("_mine") > 0)
+    joined = joined.select(STATION, F.col("_mine._x").alias("_xs"), F.col("_mine._y").alias("_ys"), F.col("_next._x").alias("_xn"))
+    x_ext = F.concat(F.col("_xs"), F.col("_xn"))
     partial = joined.select(STATION, _block_lag_sums(x_ext, F.col("_ys"), F.lit(max_lag)).alias("_s"))
     per_lag = partial.select(STATION, F.posexplode("_s").alias("lag", "_v")).groupBy(STATION, "lag").agg(
         F.sum("_v").alias("_sum")

@@ -18,14 +18,23 @@ from stormline.schema import STATION, TIME
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "t") -> DataFrame:
-    """Add ``name`` = 1..n per station following ``order`` (which must start with time)."""
+    """Add ``name`` = 1..n per station following ``order`` (which must start with time).
+
+    One shuffle on ``(station, day)`` carries the rows; the rank within the
+    day and the day's size come from windows on that partitioning, the
+    running day offsets from a window over the small per-day table, which
+    joins back on ``(station, day)`` without moving the rows again.
+    """
     with_day = df.withColumn("_day", F.to_date(TIME))
-    in_day = with_day.withColumn("_rn", F.row_number().over(Window.partitionBy(STATION, "_day").orderBy(*order)))
-    counts = with_day.groupBy(STATION, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    day = Window.partitionBy(STATION, "_day")
+    ranked = with_day.withColumns(
+        {"_rn": F.row_number().over(day.orderBy(*order)), "_n": F.count(F.lit(1)).over(day)}
+    )
+    days = ranked.groupBy(STATION, "_day").agg(F.max("_n").alias("_n"))
     before = Window.partitionBy(STATION).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(STATION, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = in_day.join(offsets, [STATION, "_day"])
-    return numbered.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_day", "_rn", "_off")
+    offsets = days.select(STATION, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = ranked.join(offsets, [STATION, "_day"])
+    return numbered.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_day", "_rn", "_n", "_off")
 
 
 def reading_order(measurements: list[str]) -> list[Column]:
