@@ -9,6 +9,7 @@ unset, which happens in tests and ad-hoc local runs.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -122,6 +123,9 @@ def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
     return digest.hexdigest()[:32]
 
 
+_STORE_LOCKS: dict[str, threading.Lock] = {}
+
+
 def stored_once(spark: SparkSession, name: str, inputs: list[str], build, schema=None, *settings):
     """Compute ``build()`` once per application and input state, then read the stored table.
 
@@ -134,7 +138,8 @@ def stored_once(spark: SparkSession, name: str, inputs: list[str], build, schema
     """
     key = fingerprint(spark, inputs, name, spark.sparkContext.applicationId, *settings)
     store = f"{checkpoint_root(spark)}/stormline/{name}/{key}"
-    if not path_exists(spark, f"{store}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(store)
+    with _STORE_LOCKS.setdefault(store, threading.Lock()):
+        if not path_exists(spark, f"{store}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(store)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(store)
