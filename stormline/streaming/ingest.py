@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, MEASUREMENTS, PAYLOADS_SCHEMA, STATION, TIME
-from stormline.sources.ingest import conform_to_schema, earliest_per_key, new_rows
+from stormline.sources.ingest import conform_to_schema, earliest_per_key, new_rows, payload_span
 from stormline.sources.payloads import check_payloads, expand
 from stormline.streaming.common import read_stream, run_until_caught_up
 
@@ -50,7 +50,8 @@ def payload_batch_writer(spark: SparkSession, archive: DataFrame, run_dir: str):
         readings = expand(checked.where("valid"))
         best = earliest_per_key(readings, [c for c in MEASUREMENTS if c in readings.columns])
         rows, _ = conform_to_schema(best, ARCHIVE_SCHEMA)
-        fresh = new_rows(rows, archive_keys, bound_by_time=True)
+        span = payload_span(batch)
+        fresh = rows.where(F.lit(False)) if span is None else new_rows(rows, archive_keys, span)
         earlier = _appended_before(spark, f"{run_dir}/appended", batch_id)
         if earlier is not None:
             fresh = new_rows(fresh, earlier)
