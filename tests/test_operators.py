@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from stormline.functions.calendar import astronomical_season, meteorological_season, season_year
