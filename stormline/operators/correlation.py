@@ -120,13 +120,18 @@ def lead_correlation(
     later = numbered.select(STATION, "t", *columns).withColumn(
         "lead_rows", F.explode(F.array(*[F.lit(k) for k in leads]))
     ).withColumn("t", F.col("t") - F.col("lead_rows"))
-    pairs = now.join(later, [STATION, "t"])
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += _pair_stats(c, "_y", f"_{i}")
-    stats = pairs.groupBy(STATION, "lead_rows").agg(*aggs)
-    rows = [(c, f"n_{i}", F.col(f"c_{i}")) for i, c in enumerate(columns)]
-    found = _long(stats, [STATION, "lead_rows"], rows, ("column_name",))
+    pairs = now.join(later, [STATION, "t"]).select(STATION, "lead_rows", "_y", F.array(*columns).alias("_v"))
+    # Unpivot the measurements by position and aggregate per (station, lead, column).
+    long = pairs.select(
+        STATION, "lead_rows", "_y", "_v", F.explode(F.sequence(F.lit(1), F.lit(len(columns)))).alias("_c")
+    ).select(STATION, "lead_rows", "_c", "_y", F.element_at("_v", F.col("_c")).alias("_x"))
+    stats = long.groupBy(STATION, "lead_rows", "_c").agg(
+        F.regr_count("_x", "_y").alias("n_pairs"), _corr("_x", "_y").alias("corr")
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    found = stats.select(
+        STATION, "lead_rows", F.element_at(names, F.col("_c")).alias("column_name"), "n_pairs", "corr"
+    )
     grid = readings.select(STATION).dropDuplicates().select(
         STATION,
         F.explode(F.array(*[F.lit(k) for k in leads])).alias("lead_rows"),
