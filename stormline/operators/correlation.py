@@ -144,18 +144,22 @@ def lead_correlation(
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _block_lag_sums(x_ext: pd.Series, y_block: pd.Series, max_lag: pd.Series) -> pd.Series:
-    """For each block: sum over i of x_ext[i+k] * y_block[i], for k = 0..max_lag."""
-    out = []
-    for xe, yb, m in zip(x_ext, y_block, max_lag):
-        xe = np.asarray(xe, dtype=float)
-        yb = np.asarray(yb, dtype=float)
-        sums = np.zeros(int(m) + 1)
-        for k in range(int(m) + 1):
-            span = min(len(yb), len(xe) - k)
-            if span > 0:
-                sums[k] = float(np.dot(xe[k : k + span], yb[:span]))
-        out.append(sums.tolist())
-    return pd.Series(out)
+    """For each block: sum over i of x_ext[i+k] * y_block[i], for k = 0..max_lag.
+
+    Blocks are zero-padded into one array per Arrow batch, so all lags of all
+    blocks come from a single sliding-window product.
+    """
+    if len(y_block) == 0:
+        return pd.Series([], dtype=object)
+    width = int(max_lag.iloc[0]) + 1
+    ys = np.zeros((len(y_block), width))
+    xs = np.zeros((len(y_block), 2 * width))
+    for j, (xe, yb) in enumerate(zip(x_ext, y_block)):
+        ys[j, : len(yb)] = yb
+        xs[j, : len(xe)] = xe
+    windows = np.lib.stride_tricks.sliding_window_view(xs, width, axis=1)[:, :width, :]
+    sums = np.einsum("jki,ji->jk", windows, ys)
+    return pd.Series(list(sums))
 
 
 def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) -> DataFrame:
