@@ -51,6 +51,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -60,12 +61,17 @@ def ship_package(spark: SparkSession) -> None:
     the package is not installed there, it is zipped on the driver and
     distributed with ``addPyFile`` (what ``--py-files`` does at submit time).
     """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(sc.applicationId)
+
+
+def _ship(sc) -> None:
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="stormline-pyfiles-"), "stormline.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -75,7 +81,6 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
 
 
 def materialize(df):
