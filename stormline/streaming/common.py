@@ -1,5 +1,9 @@
 """Stream sources and an idempotent changelog sink.
 
+Every ``start_*`` function takes a ``trigger``: by default the stream
+consumes what has landed and stops (``availableNow``); pass for example
+``{"processingTime": "1 minute"}`` to keep it running.
+
 Sinks use ``foreachBatch`` and write each micro-batch to its own folder
 ``<table>/batch_id=<n>`` in overwrite mode: when a batch is replayed after a
 failure (the checkpoint records offsets before the batch runs), it rewrites

@@ -60,12 +60,12 @@ def payload_batch_writer(spark: SparkSession, archive: DataFrame, run_dir: str):
     return handle
 
 
-def start_payload_stream(spark: SparkSession, source: str, archive: DataFrame, run_dir: str, max_files_per_trigger: int | None = None):
+def start_payload_stream(spark: SparkSession, source: str, archive: DataFrame, run_dir: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
     stream = read_stream(spark, source, PAYLOADS_SCHEMA, max_files_per_trigger)
     return (
         stream.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
         .foreachBatch(payload_batch_writer(spark, archive, run_dir))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

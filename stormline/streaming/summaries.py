@@ -60,7 +60,7 @@ def daily_from_state(state: DataFrame) -> DataFrame:
     return fill_calendar(days, [n for n, fn, _ in DAILY_SPEC if fn == "sum"])
 
 
-def start_daily_stream(spark: SparkSession, source: str, run_dir: str, max_files_per_trigger: int | None = None):
+def start_daily_stream(spark: SparkSession, source: str, run_dir: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Start (or resume) the daily-state stream; its changelog is ``run_dir/daily``."""
     readings = distinct_readings(read_stream(spark, source, ARCHIVE_SCHEMA, max_files_per_trigger))
     return (
@@ -68,7 +68,7 @@ def start_daily_stream(spark: SparkSession, source: str, run_dir: str, max_files
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{run_dir}/checkpoint-daily")
         .foreachBatch(changelog_writer(f"{run_dir}/daily"))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
@@ -96,7 +96,7 @@ _PROFILE_STATE = T.StructType(
 )
 
 
-def start_profile_stream(spark: SparkSession, source: str, run_dir: str, max_files_per_trigger: int | None = None):
+def start_profile_stream(spark: SparkSession, source: str, run_dir: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
     readings = distinct_readings(read_stream(spark, source, ARCHIVE_SCHEMA, max_files_per_trigger))
     aggs = [F.sum(src).alias(f"s_{n}") for n, src in PROFILE_COLUMNS.items()]
     aggs += [F.count(src).alias(f"n_{n}") for n, src in PROFILE_COLUMNS.items()]
@@ -105,7 +105,7 @@ def start_profile_stream(spark: SparkSession, source: str, run_dir: str, max_fil
         state.writeStream.outputMode("update")
         .option("checkpointLocation", f"{run_dir}/checkpoint-profile")
         .foreachBatch(changelog_writer(f"{run_dir}/profile"))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
