@@ -10,7 +10,9 @@ resumes from the last committed batch without loss or double counting.
 
 Updated keys are appended per batch to a changelog; the current table is the
 latest version of each key.  The daily view adds the days without readings
-between a station's first and last day, as the batch summary does.
+between a station's first and last day, as the batch summary does.  Each
+batch also refreshes the heatwave flags and streaks of the stations it
+touched, so the streak table is kept current as readings arrive.
 """
 
 from __future__ import annotations
@@ -60,14 +62,50 @@ def daily_from_state(state: DataFrame) -> DataFrame:
     return fill_calendar(days, [n for n, fn, _ in DAILY_SPEC if fn == "sum"])
 
 
+_HEATWAVE_COLUMNS = [STATION, TIME, "temp_max", "temp_min", "flag_canicule", "jours_canicule_consecutifs"]
+_HEATWAVE_STATE = T.StructType(
+    [T.StructField(STATION, T.StringType()), T.StructField(TIME, T.DateType()),
+     T.StructField("temp_max", T.DoubleType()), T.StructField("temp_min", T.DoubleType()),
+     T.StructField("flag_canicule", T.IntegerType()), T.StructField("jours_canicule_consecutifs", T.LongType())]
+)
+
+
+def daily_batch_writer(spark: SparkSession, run_dir: str):
+    """``foreachBatch`` step: append the batch's changed days, then refresh the heatwave
+    flags and streaks of the stations those days belong to.
+
+    A late reading can change its day and every streak after it, so each
+    touched station's streaks are recomputed over its whole (bounded) daily
+    history from the state as of this batch, and appended under the same
+    batch number.  A replayed batch rewrites both folders from the same state.
+    """
+    daily_dir, heat_dir = f"{run_dir}/daily", f"{run_dir}/heatwave"
+    write_daily = changelog_writer(daily_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_daily(batch, batch_id)
+        written = spark.read.schema(_DAILY_STATE).parquet(f"{daily_dir}/batch_id={batch_id}")
+        touched = written.select(STATION).dropDuplicates()
+        state = read_changelog(spark, daily_dir, _DAILY_STATE).where(F.col("batch_id") <= batch_id)
+        current = latest_per_key(state.join(touched, STATION, "left_semi"), [STATION, TIME])
+        streaks = with_heatwave(daily_from_state(current)).select(*_HEATWAVE_COLUMNS)
+        streaks.write.mode("overwrite").parquet(f"{heat_dir}/batch_id={batch_id}")
+
+    return write
+
+
 def start_daily_stream(spark: SparkSession, source: str, run_dir: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    """Start (or resume) the daily-state stream; its changelog is ``run_dir/daily``."""
+    """Start (or resume) the daily-state stream.
+
+    Its changelogs are ``run_dir/daily`` (per-day state) and
+    ``run_dir/heatwave`` (flags and streaks of the stations each batch touched).
+    """
     readings = distinct_readings(read_stream(spark, source, ARCHIVE_SCHEMA, max_files_per_trigger))
     return (
         daily_state(readings)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{run_dir}/checkpoint-daily")
-        .foreachBatch(changelog_writer(f"{run_dir}/daily"))
+        .foreachBatch(daily_batch_writer(spark, run_dir))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -83,10 +121,15 @@ def streaming_daily_summary_job(spark: SparkSession, source: str, run_dir: str)
     return current_daily(spark, run_dir).select(STATION, TIME, *[n for n, _, _ in DAILY_SPEC])
 
 
+def current_heatwave(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The latest flag and streak of every station and day, as maintained by the stream."""
+    changes = read_changelog(spark, f"{run_dir}/heatwave", _HEATWAVE_STATE)
+    return latest_per_key(changes, [STATION, TIME]).select(*_HEATWAVE_COLUMNS)
+
+
 def streaming_heatwave_job(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
     run_until_caught_up(start_daily_stream(spark, source, run_dir))
-    days = with_heatwave(current_daily(spark, run_dir))
-    return days.select(STATION, TIME, "temp_max", "temp_min", "flag_canicule", "jours_canicule_consecutifs")
+    return current_heatwave(spark, run_dir)
 
 
 _PROFILE_STATE = T.StructType(

@@ -51,7 +51,7 @@ def test_daily_stream_restart_matches_batch(spark, tmp_path):
     run_until_caught_up(summaries.start_daily_stream(spark, landing, run, max_files_per_trigger=1))
     got = summaries.current_daily(spark, run).select(daily.daily_summary(spark, TABLES).columns)
     same(rows(got, 2), rows(daily.daily_summary(spark, TABLES), 2))
-    streaks = summaries.with_heatwave(summaries.current_daily(spark, run)).select(
+    streaks = summaries.current_heatwave(spark, run).select(
         "station_id", "date", "flag_canicule", "jours_canicule_consecutifs"
     )
     expected = daily.daily_anomaly_heatwave(spark, TABLES).select(
