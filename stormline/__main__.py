@@ -18,7 +18,8 @@ def main(argv=None) -> None:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--replace", action="store_true", help="replace the --out folder if it exists")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.job == "list":
@@ -28,7 +29,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
