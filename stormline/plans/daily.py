@@ -8,12 +8,12 @@ from stormline.operators import daily as ops
 from stormline.operators.features import build_features
 from stormline.operators.windows import chronological_split, rolling_mean
 from stormline.schema import DAILY_COLUMNS, MEASUREMENTS, STATION, TIME
-from stormline.sources.tables import read_readings
+from stormline.sources.tables import read_daily, read_readings
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly readings rolled up to one row per station and calendar day, gaps included."""
-    daily = ops.summarize_days(read_readings(spark, tables_dir))
+    daily = read_daily(spark, tables_dir)
     return daily.select(STATION, TIME, *DAILY_COLUMNS)
 
 
@@ -32,17 +32,17 @@ def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean daily maximum per station and calendar day of the year, over all years."""
-    return ops.climate_normals(ops.summarize_days(read_readings(spark, tables_dir)))
+    return ops.climate_normals(read_daily(spark, tables_dir))
 
 
 def daily_anomaly_heatwave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day: departure from the normal and the running heatwave streak."""
-    return ops.anomaly_heatwave(ops.summarize_days(read_readings(spark, tables_dir)))
+    return ops.anomaly_heatwave(read_daily(spark, tables_dir))
 
 
 def heatwave_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's runs of consecutive hot days and nights, with length and peaks."""
-    streaks = ops.with_heatwave(ops.summarize_days(read_readings(spark, tables_dir)))
+    streaks = ops.with_heatwave(read_daily(spark, tables_dir))
     return ops.heatwave_episodes(streaks).select(
         STATION, "start_date", "end_date", "n_days", "max_temp_max", "max_temp_min"
     )
@@ -57,10 +57,10 @@ def future_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest's training table per station and day, with tomorrow's maximum as target."""
-    return build_features(ops.summarize_days(read_readings(spark, tables_dir)))
+    return build_features(read_daily(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chronological split of each station's feature rows: earliest 80% train, rest test."""
-    features = build_features(ops.summarize_days(read_readings(spark, tables_dir)))
+    features = build_features(read_daily(spark, tables_dir))
     return chronological_split(features.select(STATION, TIME)).select(STATION, TIME, "split")

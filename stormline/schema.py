@@ -109,3 +109,8 @@ DAILY_COLUMNS = [name for name, _, _ in DAILY_SPEC]
 
 # Daily means that are imputed before model training (optional features).
 OPTIONAL_DAILY_MEANS = ["apparent_temp_mean", "pressure_mean", "dew_point_mean", "radiation_mean"]
+
+DAILY_SCHEMA = T.StructType(
+    [T.StructField(STATION, T.StringType()), T.StructField(TIME, T.DateType())]
+    + [T.StructField(name, T.DoubleType()) for name in DAILY_COLUMNS]
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import nan_to_null
-from stormline.schema import ARCHIVE_SCHEMA, MEASUREMENTS, STATION, TABLE_SCHEMAS, TIME
+from stormline.schema import ARCHIVE_SCHEMA, DAILY_SCHEMA, MEASUREMENTS, STATION, TABLE_SCHEMAS, TIME
 from stormline.session import stored_once
 
 
@@ -60,3 +60,18 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct station ids of the catalogue."""
     return read_table(spark, tables_dir, "stations").select(STATION).dropDuplicates()
+
+
+def read_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gap-free daily summary of the archive, stored once per session and archive state.
+
+    Normals, anomalies, heatwaves, features and both forecasters start from
+    it; it is about a twenty-fourth of the readings and is read back with
+    column pruning.
+    """
+    from stormline.operators.daily import summarize_days
+
+    path = table_path(tables_dir, "hourly_weather")
+    return stored_once(
+        spark, "daily", [path], lambda: summarize_days(read_readings(spark, tables_dir)), DAILY_SCHEMA
+    )
