@@ -158,12 +158,16 @@ def _compare_block(key, table: pa.Table, percent: int, floors: list[tuple[int, i
         return c
 
     links = []
-    one_block = key[-2].as_py() == key[-1].as_py()
-    for i in range(len(ids)):
-        others = np.flatnonzero((component != component[i]) & ((np.arange(len(ids)) > i) if one_block else (block > block[i])))
+    low, high, band = key[-2].as_py(), key[-1].as_py(), table["band"][0].as_py()
+    for i in np.flatnonzero(block == low):
+        partner = np.arange(len(ids)) > i if low == high else block == high
+        others = np.flatnonzero(partner & (component != component[i]))
+        # A pair that shares several bands is compared in the first of them.
+        agree = (signs[others] == signs[i]).reshape(len(others), signs.shape[1] // ROWS, ROWS).all(axis=2)
+        others = others[agree.argmax(axis=1) == band]
         if not len(others):
             continue
-        own = sets[i].values.to_numpy(zero_copy_only=False)
+        own = sets[int(i)].values.to_numpy(zero_copy_only=False)
         for j in others[survives(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], floors)]:
             a, b = root(int(component[i])), root(int(component[j]))
             if a == b:
@@ -177,12 +181,32 @@ def _compare_block(key, table: pa.Table, percent: int, floors: list[tuple[int, i
 
 
 def _rest(members: DataFrame, reps: DataFrame, sets: DataFrame, percent: int, floors: list[tuple[int, int]]) -> DataFrame:
-    """Compare everything in the buckets that pivots left open, in pairs of blocks of bounded size."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.withColumn("other", other).select(
-        "bucket", "id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    """Compare everything in the buckets that pivots left open, in pairs of blocks of bounded size.
+
+    Members of a bucket's largest component are already connected, so they
+    meet only the others: their blocks come last and are not paired with each
+    other.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    blocks = (
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all"))
+        .select(
+            "bucket",
+            F.col("main.component").alias("main"),
+            F.ceil((F.col("all") - F.col("main.count")) / BLOCK).alias("others"),
+            F.ceil(F.col("main.count") / BLOCK).alias("mains"),
+        )
+    )
+    is_main = F.col("component") == F.col("main")
+    number = F.xxhash64("id")
+    block = F.when(is_main, F.col("others") + F.pmod(number, "mains")).otherwise(F.pmod(number, "others"))
+    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    dealt = (
+        members.join(blocks, "bucket")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .select("bucket", "band", "id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     full = dealt.join(reps.select("id", "signature"), "id").join(sets, "id")
 
@@ -195,7 +219,7 @@ def _rest(members: DataFrame, reps: DataFrame, sets: DataFrame, percent: int, fl
 def _open(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that still hold more than one component."""
     labelled = members.join(components.withColumnRenamed("node", "id").withColumnRenamed("component", "joined"), "id", "left")
-    labelled = labelled.select("id", "bucket", F.coalesce("joined", "id").alias("component"))
+    labelled = labelled.select("id", "band", "bucket", F.coalesce("joined", "id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
     return labelled.join(mixed.select("bucket"), "bucket")
 
@@ -220,7 +244,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
         .select("set_key", F.col("r.doc_id").alias("id"), "r.signature", "r.buckets"),
         "classes",
     )
-    keys = reps.select("id", F.explode("buckets").alias("bucket"))
+    keys = reps.select("id", F.posexplode("buckets").alias("band", "bucket"))
     shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
     members = write_once(keys.join(shared, "bucket"), "bands")
 
