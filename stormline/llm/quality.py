@@ -9,6 +9,7 @@ Jensen-Shannon distance, 0 for equal and 1 for disjoint distributions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -81,7 +82,7 @@ def repeated_lines(text: bytes) -> int:
     return repeats
 
 
-def _measure(batches):
+def _measure(batches, keep: list[str]):
     vocabularies = {lang: _vocabulary(lang) for lang in COMMON_WORDS}
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
@@ -110,17 +111,20 @@ def _measure(batches):
                     *(pa.array([int(row[i]) for row in counts], pa.int64()) for i in range(len(COUNTS))),
                     pa.array(characters, pa.list_(pa.int64())),
                     pa.array(common, pa.list_(pa.int64())),
+                    *(batch[name] for name in keep),
                 ],
-                names=["doc_id", "reference", *COUNTS, "characters", "common"],
+                names=["doc_id", "reference", *COUNTS, "characters", "common", *keep],
             )
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """Per document the counts behind the rules and both histograms."""
+def measures(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per document the counts behind the rules, both histograms and the columns to ``keep``."""
     ship_package(docs.sparkSession)
-    schema = "doc_id long, reference string, " + ", ".join(f"{c} long" for c in COUNTS)
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")]
-    return docs.select(*columns).mapInArrow(_measure, schema + ", characters array<long>, common array<long>")
+    taken = docs.select(*columns, *(name for name in keep if name != "lang"))
+    schema = ["doc_id long", "reference string", *(f"{c} long" for c in COUNTS), "characters array<long>", "common array<long>"]
+    schema += [f"{name} {taken.schema[name].dataType.simpleString()}" for name in keep]
+    return taken.mapInArrow(partial(_measure, keep=list(keep)), ", ".join(schema))
 
 
 def references(measured: DataFrame, min_words: int) -> dict[tuple[str, str], np.ndarray]:
