@@ -11,6 +11,7 @@ framing.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from functools import partial
@@ -24,6 +25,7 @@ from stormline.session import ship_package, work_dir
 
 END = b"\r\n"
 BLANK = b"\r\n\r\n"
+GZIP = b"\x1f\x8b"
 SEGMENT = 1 << 20
 CHUNK = 1 << 16
 DATE = "2000-01-01T00:00:00Z"
@@ -126,7 +128,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segm
     # Bytes pass through the text writer unchanged.
     records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", BLANK.decode()).option(
         "maxRecordsPerFile", records_per_file
-    ).text(path)
+    ).text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> list[tuple[dict[str, str], bytes]]:
@@ -155,7 +157,8 @@ _FIELDS = {
 def _parse(batches):
     for batch in batches:
         for i in range(batch.num_rows):
-            records = parse_records(batch["content"][i].as_py())
+            content = batch["content"][i].as_py()
+            records = parse_records(gzip.decompress(content) if content[:2] == GZIP else content)
             for start in range(0, len(records), 200):
                 part = records[start : start + 200]
                 columns = [pa.array([h.get(name) for h, _ in part], pa.string()) for name in _FIELDS.values()]
@@ -170,7 +173,7 @@ def _decode(batches):
         rows = batch.to_pylist()
         payloads, sizes = [], []
         for row in rows:
-            block = b"".join([row["block"], *(part["block"] for part in row["rest"] or [])])
+            block = b"".join(part["block"] for part in row["parts"])
             if row["total"] is not None and row["total"] != len(block) or row["segment"] is not None and row["total"] is None:
                 raise ValueError(f"record {row['id']} is incomplete: {len(block)} of {row['total']} bytes")
             head, _, body = block.partition(BLANK)
@@ -201,12 +204,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     schema = ", ".join(f"{name} string" for name in _FIELDS) + ", segment long, total long, block binary"
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parse, schema)
-    parts = records.where("type = 'continuation'").groupBy("origin", "segment").agg(F.max("total").alias("total"), F.first("block").alias("block"))
-    rest = parts.groupBy("origin").agg(
-        F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("rest")
+    headers = ["type", "id", "url", "digest", "refers_to"]
+    whole = records.where("segment is null").select(*headers, "segment", "total", F.array(F.struct("segment", "block")).alias("parts"))
+    # Only segmented records move.  Rows that repeat a page repeat its segments, which are interchangeable.
+    cut = records.where("segment is not null").withColumn("origin", F.coalesce("origin", "id"))
+    first = [F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name) for name in headers]
+    parts = cut.groupBy("origin", "segment").agg(*first, F.max("total").alias("total"), F.first("block").alias("block"), F.count("*").alias("n"))
+    joined = parts.groupBy("origin").agg(
+        *(F.max(name).alias(name) for name in headers),
+        F.max("segment").alias("segment"),
+        F.max("total").alias("total"),
+        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
+        F.max(F.when(F.col("segment") == 1, F.col("n"))).alias("n"),
     )
-    whole = records.where("type != 'continuation'").drop("origin", "total").join(rest, F.col("id") == F.col("origin"), "left")
-    return whole.select("type", "id", "url", "digest", "refers_to", "segment", "total", "block", "rest").mapInArrow(
+    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    return whole.union(repeated.select(whole.columns)).mapInArrow(
         _decode, "type string, id string, url string, digest string, refers_to string, payload_bytes long, payload binary"
     )
 
