@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stormline.llm.common import read_documents, write_once
-from stormline.llm.shingles import column_words, window_hashes
+from stormline.llm.shingles import column_words, mix, window_hashes
 from stormline.session import ship_package
 
 #: Positions of which the smallest is kept, and words that make up a position's hash.
@@ -36,6 +37,24 @@ def minimisers(words: np.ndarray, gram: int = GRAM, window: int = WINDOW) -> np.
     return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
 
 
+def _settle(keys: np.ndarray, before: np.ndarray, after: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Match suffixes that agree in everything they carry before they move.
+
+    One of them keeps its key and stands for all in the global order.  The
+    others need no better neighbour, so they get scattered keys: a passage
+    that fills much of the corpus doesn't fill one task.
+    """
+    words = np.hstack((keys.view(np.uint64)[:, None], before, after))
+    whole = window_hashes(words.ravel(), words.shape[1])[:: words.shape[1]]
+    _, first, group, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    last = np.zeros(len(first), np.int64)
+    last[group] = np.arange(len(keys))
+    stands = first[group] == np.arange(len(keys))
+    twins = np.where(stands, doc_ids[last[group]], doc_ids[first[group]])
+    scattered = mix(doc_ids.astype(np.uint64) * np.uint64(1 << 32) + starts.astype(np.uint64)).view(np.int64)
+    return np.where(stands, keys, scattered), pa.array(twins, pa.int64(), mask=times[group] == 1)
+
+
 def _suffixes(batches, min_words: int):
     core, side = min_words - WINDOW + 1, WINDOW - 1
     for batch in batches:
@@ -54,8 +73,9 @@ def _suffixes(batches, min_words: int):
                     column.append(values)
             if columns[0]:
                 doc_ids, starts, keys, before, after = map(np.concatenate, columns)
+                keys, twins = _settle(keys, before, after, doc_ids, starts)
                 sides = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * side), len(x), [None, pa.py_buffer(np.ascontiguousarray(x).tobytes())]).cast(pa.binary()) for x in (after, before)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *sides, pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32())], names=["core", "after", "before", "doc_id", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *sides, pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32()), twins], names=["core", "after", "before", "doc_id", "start", "twin"])
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,6 +92,9 @@ def _neighbours(batches, min_words: int):
         keys, doc_ids, starts = (table[c].to_numpy() for c in ("core", "doc_id", "start"))
         after, before = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint16).reshape(-1, side) for c in ("after", "before"))
         left, right = np.zeros(len(keys), np.int64), np.full(len(keys), -1)
+        settled = table["twin"].combine_chunks().is_valid().to_numpy(zero_copy_only=False)
+        twins = table["twin"].combine_chunks().fill_null(0).to_numpy()
+        left[settled], right[settled] = _shared(before[settled], before[settled]), _shared(after[settled], after[settled])
         other = np.full(len(keys), -1)
         same = np.flatnonzero(keys[1:] == keys[:-1])
         l, r = _shared(before[same], before[same + 1]), _shared(after[same], after[same + 1])
@@ -81,7 +104,7 @@ def _neighbours(batches, min_words: int):
         found = np.flatnonzero((right >= 0) & (left + right + core >= min_words))
         found = found[(found >= first) & (found < last)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids[found]), pa.array(starts[found] - left[found], pa.int64()), pa.array(starts[found] + core + right[found], pa.int64()), pa.array(doc_ids[other[found]])],
+            [pa.array(doc_ids[found]), pa.array(starts[found] - left[found], pa.int64()), pa.array(starts[found] + core + right[found], pa.int64()), pa.array(np.where(settled[found], twins[found], doc_ids[other[found]]))],
             names=["doc_id", "first_word", "end_word", "other_id"],
         )
 
@@ -107,9 +130,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     suffixes = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        partial(_suffixes, min_words=min_words), "core long, after binary, before binary, doc_id long, start int"
+        partial(_suffixes, min_words=min_words), "core long, after binary, before binary, doc_id long, start int, twin long"
     )
-    # Keys are hashes and spread evenly; a frequent passage has many keys, each with one row per document.
     ordered = suffixes.repartition("core").sortWithinPartitions("core", "after", "before", "doc_id", "start")
     matches = ordered.mapInArrow(partial(_neighbours, min_words=min_words), "doc_id long, first_word long, end_word long, other_id long")
     return merge_spans(write_once(matches, "repeats"))
@@ -117,8 +139,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Join the overlapping spans of each document."""
-    from pyspark.sql import Window as W
-
     order = W.partitionBy("doc_id").orderBy("first_word", "end_word")
     reach = F.max("end_word").over(order.rowsBetween(W.unboundedPreceding, -1))
     opens = F.coalesce((F.col("first_word") > reach).cast("int"), F.lit(1))
