@@ -1,33 +1 @@
-"""Column expressions: cleaning, calendar parts, seasons and weather indicators."""
-
-from stormline.functions.calendar import (
-    astronomical_season,
-    calendar_parts,
-    cyclical,
-    day_month,
-    epoch_to_timestamp,
-    format_time,
-    meteorological_season,
-    parse_time_text,
-    season_year,
-)
-from stormline.functions.cleaning import is_missing, nan_to_null
-from stormline.functions.weather import anomaly, heatwave_flag, round_report, thermal_amplitude
-
-__all__ = [
-    "anomaly",
-    "astronomical_season",
-    "calendar_parts",
-    "cyclical",
-    "day_month",
-    "epoch_to_timestamp",
-    "format_time",
-    "heatwave_flag",
-    "is_missing",
-    "meteorological_season",
-    "nan_to_null",
-    "parse_time_text",
-    "round_report",
-    "season_year",
-    "thermal_amplitude",
-]
+"""Column expressions."""

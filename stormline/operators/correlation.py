@@ -3,8 +3,9 @@ the cross-correlation function.
 
 Correlations come from the ``regr_sxx``, ``regr_syy`` and ``regr_sxy``
 aggregates, which skip a row when either side is NULL (pairwise-complete)
-and are numerically stable.  A constant side gives a zero sum of squares;
-``try_divide`` turns that into NULL instead of an error or NaN.
+and are numerically stable.  A correlation is NULL when either side is
+constant, which is told by its extremes: merging partial aggregates can leave
+a tiny sum of squares that is not 0.
 """
 
 from __future__ import annotations
@@ -21,20 +22,10 @@ from stormline.session import ship_package
 
 
 def _corr(y: str, x: str) -> Column:
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
-def _pair_stats(y: str, x: str, tag: str) -> list[Column]:
-    return [F.regr_count(y, x).alias(f"n{tag}"), _corr(y, x).alias(f"c{tag}")]
-
-
-def _long(stats: DataFrame, keys: list[str], rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
-    """Unpivot ``(label..., count column, corr column)`` entries into rows."""
-    structs = [
-        F.struct(*[F.lit(v).alias(n) for v, n in zip(labels, names)], F.col(nc).alias("n_pairs"), cc.alias("corr"))
-        for (*labels, nc, cc) in rows
-    ]
-    return stats.select(*keys, F.inline(F.array(*structs)))
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    varied = [F.max(F.when(both, F.col(side))) > F.min(F.when(both, F.col(side))) for side in (x, y)]
+    corr = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varied[0] & varied[1], corr)
 
 
 def pairwise_stats(readings: DataFrame, pairs: list[tuple[str, str]], keys: list[str]) -> DataFrame:
@@ -181,6 +172,7 @@ def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) ->
         F.avg(y).alias("_my"),
         F.stddev_pop(x).alias("_sx"),
         F.stddev_pop(y).alias("_sy"),
+        ((F.max(x) > F.min(x)) & (F.max(y) > F.min(y))).alias("_varied"),
     )
     centred = numbered.join(stats, STATION).select(
         STATION,
@@ -208,4 +200,4 @@ def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) ->
     )
     out = per_lag.join(stats, STATION).where(F.col("lag") <= F.col("_n") - 1)
     ccf = F.try_divide(F.col("_sum"), F.col("_n") * F.col("_sx") * F.col("_sy"))
-    return out.select(STATION, F.col("lag").cast("int"), F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), ccf).alias("ccf"))
+    return out.select(STATION, F.col("lag").cast("int"), F.when(F.col("_varied"), ccf).alias("ccf"))

@@ -56,7 +56,7 @@ def gaussian_kde(df: DataFrame, keys: list[str], value: str, grid: int = 100) ->
             F.min(value).alias("_lo"),
             F.max(value).alias("_hi"),
         )
-        .where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .where((F.col("_n") >= 2) & (F.col("_lo") < F.col("_hi")))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
     )
     points = stats.select(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.operators import audit, profiles
-from stormline.schema import ARCHIVE_COLUMNS, STATION, TIME
+from stormline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, STATION, TIME
 from stormline.operators.select import trailing_period
-from stormline.sources.ingest import replace_table
+from stormline.sources.ingest import replace_table, stored_table
 from stormline.sources.tables import read_archive, read_readings, read_table
 from stormline.sources.tables import readings as readings_of
 
@@ -77,12 +77,12 @@ def hourly_time_slice(
     end: str = "2026-01-07 23:00:00",
 ) -> DataFrame:
     """Readings of every station within a time range, both ends included."""
-    return time_slice(read_readings(spark, tables_dir), start, end).select(*ARCHIVE_COLUMNS)
+    return readings_of(time_slice(read_archive(spark, tables_dir), start, end)).select(*ARCHIVE_COLUMNS)
 
 
 def ten_year_window(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-31", days: int = 3650) -> DataFrame:
     """Readings whose calendar day lies from ``as_of - days`` to ``as_of``, both included."""
-    return trailing_period(read_readings(spark, tables_dir), as_of, days).select(*ARCHIVE_COLUMNS)
+    return readings_of(trailing_period(read_archive(spark, tables_dir), as_of, days)).select(*ARCHIVE_COLUMNS)
 
 
 def rewrite_with_season_mean(spark: SparkSession, archive_path: str, staging_path: str) -> None:
@@ -91,7 +91,7 @@ def rewrite_with_season_mean(spark: SparkSession, archive_path: str, staging_pat
     A rerun recomputes the column from the stored readings and yields the
     same table.
     """
-    archive = spark.read.parquet(archive_path)
+    archive = stored_table(spark, archive_path, ARCHIVE_SCHEMA)
     means = profiles.seasonal_means(readings_of(archive))
     replace_table(profiles.enrich_with_season_mean(archive, means), archive_path, staging_path)
 

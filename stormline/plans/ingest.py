@@ -13,11 +13,14 @@ from stormline.schema import (
     MEASUREMENTS,
     PAYLOAD_VARIABLES,
     STATION,
+    TABLE_SCHEMAS,
     TIME,
 )
 from stormline.sources import ingest, payloads
 from stormline.sources.tables import read_archive, read_readings, read_table, table_path
 
+LATER_FIELDS = [f for f in ARCHIVE_SCHEMA.fields if f.name in LATER_MEASUREMENTS]
+
 
 def expand_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid landed response as one row per reading time, all variables kept."""
@@ -68,12 +71,23 @@ def dropped_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def migrate_legacy_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old-schema archive with the five later measurement columns added as NULL."""
-    legacy = read_table(spark, tables_dir, "legacy_hourly")
-    later = [f for f in ARCHIVE_SCHEMA.fields if f.name in LATER_MEASUREMENTS]
-    migrated, _ = ingest.evolve_schema(legacy, later, order=[STATION, TIME, *MEASUREMENTS])
+    legacy = ingest.stored_table(spark, table_path(tables_dir, "legacy_hourly"), TABLE_SCHEMAS["legacy_hourly"])
+    migrated, _ = ingest.evolve_schema(legacy, LATER_FIELDS, order=[STATION, TIME, *MEASUREMENTS])
     return migrated
 
 
+def migrate_stored_table(spark: SparkSession, path: str, staging_path: str) -> list[str]:
+    """Widen the stored old-schema table at ``path`` and return the columns added.
+
+    A table that has all columns is left alone.
+    """
+    stored = ingest.stored_table(spark, path, TABLE_SCHEMAS["legacy_hourly"])
+    migrated, added = ingest.evolve_schema(stored, LATER_FIELDS, order=[STATION, TIME, *MEASUREMENTS])
+    if added:
+        ingest.replace_table(migrated, path, staging_path)
+    return added
+
+
 def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old-archive readings the current archive lacks, parsed and conformed to its columns."""
     rows, _ = ingest.legacy_rows_to_load(read_table(spark, tables_dir, "legacy_hourly"), read_archive(spark, tables_dir))

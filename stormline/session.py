@@ -34,11 +34,13 @@ def build_session(master: str | None = None, app_name: str = "stormline", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local folder only when unset."""
+    """The shared checkpoint folder; a fresh local folder when unset and everything runs in one process."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="stormline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -106,6 +108,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on whatever file system it names."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder within its file system; the target must not exist."""
+    fs, jpath = _hadoop_fs(spark, source)
+    if path_exists(spark, target) or not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
     """A digest of the files under ``paths`` (name, size, modification time) and ``settings``.
 

@@ -17,8 +17,9 @@ def physical_plan(df):
 
 def test_time_slice_filter_reaches_the_scan(spark):
     plan = physical_plan(explore.hourly_time_slice(spark, TABLES))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date" in plan
-    assert "LessThanOrEqual(date" in plan
+    pushed = plan[plan.index("PushedFilters: [") :]
+    assert "GreaterThanOrEqual(date,2026-01-01" in pushed and "LessThanOrEqual(date,2026-01-07" in pushed
+    assert "sf0.01/hourly_weather.parquet]" in plan  # the archive itself, not a copy
 
 
 def test_daily_extremes_read_only_needed_columns(spark):
