@@ -108,9 +108,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rounds: int = 3, sure: fl
     extra = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long"))
     measured = write_once(measures(extra, keep=["lang", "source", "n_chars"]), "quality-views")
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality in (0, 1)").dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id", F.lit(3))
+    order = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 40))
 
     def drawn(rows: DataFrame) -> dict[str, list]:
+        # The smallest hashes; a bound on them keeps each task from sending a full sample.
+        rows = rows.where(order <= (1 << 40) * (1.2 * sample + 1000) / max(1, rows.count()))
         return rows.orderBy(order, "doc_id").limit(sample).toArrow().to_pydict()
 
     train = drawn(measured.join(known, "doc_id"))
