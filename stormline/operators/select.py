@@ -40,10 +40,19 @@ def select_features(df: DataFrame, target: str, required: list[str] | None = Non
     return list(required) + [c for c in optional if c in df.columns and c not in required]
 
 
-def sort_by_time(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Ascending time order, undated rows last; optionally only the first ``limit`` rows."""
-    ordered = df.orderBy(F.col(STATION).asc_nulls_last(), F.col(TIME).asc_nulls_last())
-    return ordered.limit(limit) if limit is not None else ordered
+def number_in_time_order(df: DataFrame, ties: Iterable[str], name: str = "position") -> DataFrame:
+    """Number each station's rows from 1 in time order, undated rows last.
+
+    Rows are numbered within a day and shifted by the days before, so no task
+    sorts a station's whole history.
+    """
+    day = F.to_date(TIME)
+    counts = df.groupBy(F.col(STATION).alias("_s"), day.alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_s").orderBy(F.col("_d").asc_nulls_last())) - F.col("_n")
+    within = Window.partitionBy(STATION, day).orderBy(F.col(TIME), *[F.col(c).asc_nulls_first() for c in ties])
+    here = F.col(STATION).eqNullSafe(F.col("_s")) & day.eqNullSafe(F.col("_d"))
+    joined = df.withColumn("_r", F.row_number().over(within)).join(counts.withColumn("_before", before), here)
+    return joined.select(*df.columns, (F.col("_before") + F.col("_r")).alias(name))
 
 
 def top_k(df: DataFrame, by: str, k: int, name: str, keys: Iterable[str] = (STATION,)) -> DataFrame:

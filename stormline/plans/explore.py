@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormline.functions.cleaning import nan_to_null
 from stormline.operators import audit, profiles
-from stormline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, STATION, TIME
-from stormline.operators.select import trailing_period
+from stormline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, MEASUREMENTS, STATION, TIME
+from stormline.operators.select import number_in_time_order, trailing_period
 from stormline.sources.ingest import replace_table, stored_table
 from stormline.sources.tables import read_archive, read_readings, read_table
 from stormline.sources.tables import readings as readings_of
@@ -85,6 +86,12 @@ def ten_year_window(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-
     return readings_of(trailing_period(read_archive(spark, tables_dir), as_of, days)).select(*ARCHIVE_COLUMNS)
 
 
+def archive_in_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archive row with its place in its station's history, undated rows last."""
+    archive = nan_to_null(read_archive(spark, tables_dir), MEASUREMENTS)
+    return number_in_time_order(archive, ties=MEASUREMENTS).select(*ARCHIVE_COLUMNS, "position")
+
+
 def rewrite_with_season_mean(spark: SparkSession, archive_path: str, staging_path: str) -> None:
     """Replace the archive table at ``archive_path`` with its rows plus the seasonal mean column.
 

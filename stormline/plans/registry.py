@@ -12,6 +12,8 @@ JOBS = {
     "daily_anomaly_heatwave": daily.daily_anomaly_heatwave,
     "heatwave_episodes": daily.heatwave_episodes,
     "future_calendar": daily.future_calendar,
+    "station_network_summary": daily.station_network_summary,
+    "archive_in_time_order": explore.archive_in_time_order,
     "daily_features": daily.daily_features,
     "train_test_split": daily.train_test_split,
     "hourly_profile_report": explore.hourly_profile_report,

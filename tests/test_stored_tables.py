@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormline.operators import correlation, distribution
-from stormline.plans import explore, ingest
+from stormline.plans import daily, explore, ingest
 from stormline.schema import ARCHIVE_SCHEMA, MEASUREMENTS, TABLE_SCHEMAS
 from stormline.sources.ingest import read_target, replace_table
 from stormline.streaming.common import read_stream, run_until_caught_up
@@ -88,3 +88,20 @@ def test_a_constant_series_correlates_with_nothing(constant):
 
 def test_a_constant_series_has_no_density(constant):
     assert distribution.gaussian_kde(constant, ["station_id"], "surface_pressure").count() == 0
+
+
+def test_station_network_summary_counts_communes(spark, tmp_path):
+    hourly(spark, 50).write.parquet(str(tmp_path / "hourly_weather.parquet"))
+    blank = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["stations"]}
+    names = [("ST-1", "A"), ("ST-2", "A"), ("ST-3", None)]
+    stations = spark.createDataFrame(names, "station_id string, commune string")
+    rest = [column for name, column in blank.items() if name not in stations.columns]
+    stations.select("*", *rest).write.parquet(str(tmp_path / "stations.parquet"))
+    rows = {r.station_id: r for r in daily.station_network_summary(spark, str(tmp_path)).collect()}
+    assert {name: (r.n_stations, r.n_days, r.n_days_with_readings) for name, r in rows.items()} == {
+        "ST-1": (2, 3, 3),
+        "ST-2": (2, 0, 0),
+        "ST-3": (1, 0, 0),
+    }
+    assert rows["ST-1"].first_day == START.date() and rows["ST-2"].first_day is None
+    assert rows["ST-1"].episode_days >= 1 and rows["ST-3"].episode_start is None
