@@ -253,7 +253,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
     sets = write_once(texts.mapInArrow(partial(_shingle_rows, width=width), "id long, shingles array<long>"), "shingles")
 
-    links = components = None
+    components = None
     left = members.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
@@ -270,8 +270,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
             found = _rest(left, reps, sets, percent, floors)
         found = write_once(found.distinct(), "links")
         if components is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = write_once(connected_components(links, "a", "b"), "labels")
+            # Components found before are stars already; only new links have to be worked in.
+            links = found if components is None else components.union(found)
+            components = write_once(connected_components(links, *links.columns), "labels")
         if turn < PIVOT_ROUNDS:
             left = _open(left, components)
             if left.isEmpty():
