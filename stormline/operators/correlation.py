@@ -201,3 +201,52 @@ def cross_correlation(readings: DataFrame, x: str, y: str, max_lag: int = 96) ->
     out = per_lag.join(stats, STATION).where(F.col("lag") <= F.col("_n") - 1)
     ccf = F.try_divide(F.col("_sum"), F.col("_n") * F.col("_sx") * F.col("_sy"))
     return out.select(STATION, F.col("lag").cast("int"), F.when(F.col("_varied"), ccf).alias("ccf"))
+
+
+def lead_lag(readings: DataFrame, columns: list[str], target: str, max_lag: int = 48, block: int = 4096) -> DataFrame:
+    """Cross-correlation of every column with ``target`` for lags from ``-max_lag`` to ``max_lag``.
+
+    A positive lag sets later values of the column against the current target,
+    a negative one earlier values.  Rows are numbered per station and cut into
+    blocks; the first ``max_lag`` rows of a block also continue the block
+    before, so every pair of rows meets in one group of bounded size.
+    """
+    ship_package(readings.sparkSession)
+    names = [*columns, target]
+    stats = readings.groupBy(STATION).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array(*[F.avg(c) for c in names]).alias("_mean"),
+        F.array(*[F.when(F.max(c) > F.min(c), F.stddev_pop(c)) for c in names]).alias("_deviation"),
+    )
+    numbered = number_rows(readings, reading_order(MEASUREMENTS)).select(STATION, "t", F.array(*names).alias("_v"))
+    own = F.floor((F.col("t") - 1) / block)
+    continues = (own > 0) & ((F.col("t") - 1) % block < max_lag)
+    centred = numbered.join(stats.select(STATION, "_mean"), STATION).select(
+        STATION,
+        "t",
+        F.zip_with("_v", "_mean", lambda v, m: v - m).alias("v"),
+        F.explode(F.when(continues, F.array(own, own - 1)).otherwise(F.array(own))).alias("block"),
+    )
+
+    def sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("t")
+        values = np.stack(rows["v"].to_numpy())
+        size = int(((rows["t"] - 1) // block == key[1]).sum())
+        found = []
+        for lag in range(min(max_lag, len(values) - 1) + 1):
+            later = values[lag : lag + size]
+            now = values[: len(later)]
+            found.append((lag, later[:, :-1].T @ now[:, -1]))
+            if lag:
+                found.append((-lag, now[:, :-1].T @ later[:, -1]))
+        return pd.DataFrame({STATION: key[0], "lag": [k for k, _ in found], "sums": [s for _, s in found]})
+
+    partial = centred.groupBy(STATION, "block").applyInPandas(sums, f"{STATION} string, lag int, sums array<double>")
+    total = partial.select(STATION, "lag", F.posexplode("sums").alias("c", "s")).groupBy(STATION, "lag", "c").agg(F.sum("s").alias("s"))
+    deviation = F.get("_deviation", F.col("c")) * F.get("_deviation", F.lit(len(columns)))
+    return total.join(stats.select(STATION, "_n", "_deviation"), STATION).select(
+        STATION,
+        F.get(F.array(*map(F.lit, columns)), F.col("c")).alias("column_name"),
+        "lag",
+        F.try_divide(F.col("s"), F.col("_n") * deviation).alias("ccf"),
+    )

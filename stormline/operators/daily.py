@@ -78,6 +78,32 @@ def coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def missing_periods(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's longest runs of days between opening and closing that ``days`` lacks.
+
+    A station still open should have readings up to the last day of any
+    station.  The day before the opening and the day after the end stand in as
+    neighbours, so a run is the gap between two consecutive days.
+    """
+    latest = days.agg(F.max("day")).scalar()
+    periods = stations.withColumn("_end", F.coalesce("closed_on", latest)).where(F.col("opened_on") <= F.col("_end"))
+    inside = days.join(periods.select(STATION, "opened_on", "_end"), STATION).where(F.col("day").between(F.col("opened_on"), F.col("_end")))
+    known = (
+        inside.select(STATION, "day")
+        .union(periods.select(STATION, F.date_sub("opened_on", 1)))
+        .union(periods.select(STATION, F.date_add("_end", 1)))
+    )
+    following = F.lead("day").over(Window.partitionBy(STATION).orderBy("day"))
+    gaps = known.withColumn("_next", following).where(F.datediff("_next", "day") > 1)
+    runs = gaps.select(
+        STATION,
+        F.date_add("day", 1).alias("start_date"),
+        F.date_sub("_next", 1).alias("end_date"),
+        (F.datediff("_next", "day") - 1).cast("int").alias("n_days"),
+    )
+    return runs.join(periods.drop("_end"), STATION)
+
+
 def climate_normals(daily: DataFrame, value: str = "temp_max") -> DataFrame:
     """Mean of ``value`` per station and ``MM-DD`` over all years, unsmoothed."""
     return daily.groupBy(STATION, day_month(TIME).alias("day_month")).agg(

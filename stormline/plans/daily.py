@@ -54,6 +54,13 @@ def future_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.future_calendar(read_archive(spark, tables_dir).where(F.col(TIME).isNotNull()), 100)
 
 
+def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that would complete the archive: per station, each run of days without readings."""
+    archive = read_archive(spark, tables_dir).where(F.col(TIME).isNotNull())
+    days = archive.select(STATION, F.to_date(TIME).alias("day")).dropDuplicates()
+    return ops.missing_periods(days, read_table(spark, tables_dir, "stations")).select(
+        STATION, "latitude", "longitude", "timezone", "start_date", "end_date", "n_days"
+    )
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ def dropped_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(STATION, TIME, "payload_id", "fetched_at", "changed", F.size("changed").cast("int").alias("n_changed"))
 
 
+def backfill_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings that gain measurements from landed responses, after filling."""
+    landed = ingest.landed_values(read_table(spark, tables_dir, "payloads"))
+    filled = ingest.fill_missing(read_readings(spark, tables_dir), landed).where(F.size("filled") > 0)
+    return filled.select(*ARCHIVE_COLUMNS, "filled")
+
+
 def migrate_legacy_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old-schema archive with the five later measurement columns added as NULL."""
     legacy = ingest.stored_table(spark, table_path(tables_dir, "legacy_hourly"), TABLE_SCHEMAS["legacy_hourly"])

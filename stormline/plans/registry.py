@@ -12,6 +12,7 @@ JOBS = {
     "daily_anomaly_heatwave": daily.daily_anomaly_heatwave,
     "heatwave_episodes": daily.heatwave_episodes,
     "future_calendar": daily.future_calendar,
+    "fetch_plan": daily.fetch_plan,
     "station_network_summary": daily.station_network_summary,
     "archive_in_time_order": explore.archive_in_time_order,
     "daily_features": daily.daily_features,
@@ -32,6 +33,7 @@ JOBS = {
     "core_correlation_lower": stats.core_correlation_lower,
     "lagged_correlation": stats.lagged_correlation,
     "pressure_temperature_ccf": stats.pressure_temperature_ccf,
+    "temperature_lead_lag": stats.temperature_lead_lag,
     "seasonal_quartiles": stats.seasonal_quartiles,
     "seasonal_density": stats.seasonal_density,
     "approx_hourly_median": stats.approx_hourly_median,
@@ -41,6 +43,7 @@ JOBS = {
     "conform_batch": ingest.conform_batch,
     "ingest_payloads": ingest.ingest_payloads,
     "dropped_corrections": ingest.dropped_corrections,
+    "backfill_missing_values": ingest.backfill_missing_values,
     "migrate_legacy_schema": ingest.migrate_legacy_schema,
     "merge_legacy_archive": ingest.merge_legacy_archive,
     "forecast_rf_report": forecast.forecast_rf_report,
@@ -50,6 +53,7 @@ JOBS = {
     "forest_feature_importance": forecast.forest_feature_importance,
     "additive_fit": forecast.additive_fit,
     "forecast_additive_report": forecast.forecast_additive_report,
+    "commune_heat_alerts": forecast.commune_heat_alerts,
     "dashboard_export": dashboard.dashboard_export,
     "streaming_daily_summary": streams.streaming_daily_summary,
     "streaming_heatwave_state": streams.streaming_heatwave_state,

@@ -48,6 +48,12 @@ def pressure_temperature_ccf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.cross_correlation(complete, "surface_pressure", "temperature_2m", 96)
 
 
+def temperature_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, which measurements run ahead of temperature and which follow it, over 48 readings either way."""
+    complete = complete_rows(read_readings(spark, tables_dir))
+    return correlation.lead_lag(complete, [m for m in MEASUREMENTS if m != "temperature_2m"], "temperature_2m", 48)
+
+
 def seasonal_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box statistics of temperature per station and meteorological season, on complete rows."""
     complete = complete_rows(read_readings(spark, tables_dir)).withColumn("season", meteorological_season(TIME))
