@@ -23,6 +23,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, stored with a key of their own in ``_row``, since identifiers can be null or repeat."""
+    return write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Store an intermediate table in the shared checkpoint folder and read it from there.
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.common import read_documents, write_once
+from stormline.llm.common import numbered, read_documents, write_once
 from stormline.llm.components import connected_components
 from stormline.llm.shingles import column_words, hash_functions, shingle_set, signature, window_hashes
 from stormline.session import ship_package
@@ -103,24 +103,24 @@ def _sign(batches, width: int, bands: int):
             bands = values.reshape(-1, ROWS).astype(np.uint64)
             buckets.append(window_hashes(np.column_stack((np.arange(len(bands), dtype=np.uint64), bands)).ravel(), ROWS + 1)[:: ROWS + 1].view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), _lists(buckets, pa.int64())],
-            names=["doc_id", "n_shingles", "set_key", "signature", "buckets"],
+            [batch["doc_id"], batch["row"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), _lists(buckets, pa.int64())],
+            names=["doc_id", "row", "n_shingles", "set_key", "signature", "buckets"],
         )
 
 
-def signatures(docs: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
-    """Per document the size and a digest of its shingle set, its signature and its band keys."""
-    ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+def signatures(rows: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+    """Per numbered document the size and a digest of its shingle set, its signature and its band keys."""
+    ship_package(rows.sparkSession)
+    return rows.select(F.col("doc_id").cast("long"), F.col("_row").alias("row"), F.col("text").cast("string")).mapInArrow(
         partial(_sign, width=width, bands=band_count(percent, miss)),
-        "doc_id long, n_shingles long, set_key binary, signature binary, buckets array<long>",
+        "doc_id long, row long, n_shingles long, set_key binary, signature binary, buckets array<long>",
     )
 
 
 def _shingle_rows(batches, width: int):
     for batch in _small(batches):
         rows = [shingle_set(words, width).view(np.int64) for _, words in column_words(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(rows, pa.int64())], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["row"], _lists(rows, pa.int64())], names=["id", "shingles"])
 
 
 def _prune(batches, floors: list[tuple[int, int]]):
@@ -224,24 +224,19 @@ def _open(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("bucket"), "bucket")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: float = 1e-5) -> DataFrame:
-    """Components of documents linked by a Jaccard similarity of at least ``percent`` on word shingles.
+def _grouped(rows: DataFrame, percent: int, width: int = 5, miss: float = 1e-5) -> DataFrame:
+    """``near_duplicates`` of numbered documents, with each one's ``row``.
 
-    Reads ``doc_id`` and ``text`` (other columns are ignored) and returns
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest identifier
-    reachable) and ``kept`` (whether the row is that document).  Empty and
-    null texts have no shingles and are linked with nothing.  ``miss`` bounds
-    the chance that a pair at the limit shares no band, and that one batch of
-    the sequential test drops it.  Identifiers must not be null; rows that
-    repeat an identifier are each reported.
+    Classes and links go by row number.  Identifiers only decide which
+    document stands for a component: the smallest, null last.
     """
     floors = _floors(percent, miss)
-    signed = write_once(signatures(docs, width, percent, miss), "signatures")
+    signed = write_once(signatures(rows, width, percent, miss), "signatures")
     filled = signed.where("n_shingles > 0")
     reps = write_once(
         filled.groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "signature", "buckets")).alias("r"))
-        .select("set_key", F.col("r.doc_id").alias("id"), "r.signature", "r.buckets"),
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "signature", "buckets")).alias("r"))
+        .select("set_key", F.col("r.row").alias("id"), F.struct("r.unnamed", "r.doc_id", "r.row").alias("first"), "r.signature", "r.buckets"),
         "classes",
     )
     keys = reps.select("id", F.posexplode("buckets").alias("band", "bucket"))
@@ -249,15 +244,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     members = write_once(keys.join(shared, "bucket"), "bands")
 
     # Shingle sets only of documents that have a candidate at all.
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    wanted = members.select(F.col("id").alias("row")).distinct()
+    texts = rows.select(F.col("_row").alias("row"), F.col("text").cast("string")).join(wanted, "row", "left_semi")
     sets = write_once(texts.mapInArrow(partial(_shingle_rows, width=width), "id long, shingles array<long>"), "shingles")
 
     components = None
     left = members.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
-            # The smallest identifier first, then a member of some other component each time.
+            # The smallest row number first, then a member of some other component each time.
             order = F.col("id") if turn == 0 else F.xxhash64("component", F.lit(turn))
             pivots = left.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id", "component")).alias("p"))
             # Every member meets the pivot here, so the pivot itself is done in this bucket.
@@ -278,20 +273,38 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
             if left.isEmpty():
                 break
 
-    labels = components.select(F.col("node").alias("id"), F.col("component"))
-    classes = reps.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    own = reps.select("set_key", F.col("id").alias("node"), "first")
+    firsts = components.join(own, "node").groupBy("component").agg(F.min("first").alias("shared"))
+    labels = components.join(firsts, "component").select("node", "shared")
+    classes = own.join(labels, "node", "left").select("set_key", F.coalesce("shared", "first").alias("first"))
     return signed.join(classes, "set_key", "left").select(
+        "row",
         "doc_id",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
 
 
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: float = 1e-5) -> DataFrame:
+    """Components of documents linked by a Jaccard similarity of at least ``percent`` on word shingles.
+
+    Reads ``doc_id`` and ``text`` (other columns are ignored) and returns
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest identifier
+    reachable) and ``kept``, true for one row of every component, which has
+    that identifier.  Empty and null texts have no shingles and are linked
+    with nothing.  ``miss`` bounds the chance that a pair at the limit shares
+    no band, and that one batch of the sequential test drops it.  Rows whose
+    identifier is null or repeats are each judged by their own text.
+    """
+    return _grouped(numbered(docs.select("doc_id", "text")), percent, width, miss).drop("row")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with one of every group of near duplicates, columns unchanged."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    rows = numbered(docs)
+    kept = _grouped(rows, percent).where("kept").select(F.col("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,6 +90,13 @@ def test_near_duplicates_equal_brute_force(spark, texts, rounds, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_without_identifiers_keep_one_of_each(spark):
+    alone, copied = (" ".join(f"{c}{i}" for i in range(60)) for c in "ac")
+    docs = spark.createDataFrame([(None, alone), (None, copied), (7, copied), (8, copied + " end"), (None, None)], "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, alone), (7, copied)]
+
+
 def test_quality_counts_and_verdict(spark, texts):
     junk = " ".join(f"w{i}###" for i in range(200))
     rows = {r.doc_id: r for r in quality.quality_rules(frame(spark, [*texts, junk, "a b\na b\n\n\nc"])).collect()}
