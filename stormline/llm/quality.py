@@ -3,7 +3,8 @@
 A document is compared with the reference of its language in two ways: which
 kinds of characters it is made of, and how often it uses the language's most
 common words.  The references are averages over all documents of the language
-that pass the counting rules, so they follow the corpus; the distance is the
+that pass the counting rules, so they follow the corpus; languages never share
+one, since clean text in a rare script would then look odd.  The distance is the
 Jensen-Shannon distance, 0 for equal and 1 for disjoint distributions.
 """
 
@@ -17,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.common import read_documents, write_once
+from stormline.llm.common import numbered, read_documents, write_once
 from stormline.llm.shingles import column_words, texts, window_hashes, word_hashes
 from stormline.session import ship_package
 
-#: The most common words of each language that has its own reference.
+#: The most common words of the languages whose word use is compared.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an er",
     "en": "the of and to a in is that was for it with as on be by at this from or an are which not",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se il",
 }
-OTHER = "other"
 
 #: Kinds of characters, told apart by the first byte of their UTF-8 form.
 CLASSES = {
@@ -107,7 +107,7 @@ def _measure(batches, keep: list[str]):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array([lang if lang in vocabularies else OTHER for lang in batch["lang"].to_pylist()], pa.string()),
+                    batch["lang"],
                     *(pa.array([int(row[i]) for row in counts], pa.int64()) for i in range(len(COUNTS))),
                     pa.array(characters, pa.list_(pa.int64())),
                     pa.array(common, pa.list_(pa.int64())),
@@ -127,16 +127,17 @@ def measures(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return taken.mapInArrow(partial(_measure, keep=list(keep)), ", ".join(schema))
 
 
-def references(measured: DataFrame, min_words: int) -> dict[tuple[str, str], np.ndarray]:
-    """The mean histogram of every reference language: a handful of rows, however large the corpus.
+def references(measured: DataFrame, min_words: int, min_documents: int) -> dict[tuple[str, str], np.ndarray]:
+    """The mean histogram of every language with ``min_documents`` usable documents: a few rows for each.
 
     Every document counts the same, whatever its length.
     """
-    usable = measured.where(~F.col("base_failed") & (F.col("n_words") >= min_words))
+    usable = measured.where(~F.col("base_failed") & (F.col("n_words") >= min_words) & F.col("reference").isNotNull())
     found = {}
     for name in ("characters", "common"):
         share = usable.select("reference", F.posexplode(name).alias("i", "n"), F.aggregate(name, F.lit(0).cast("long"), lambda a, x: a + x).alias("all"))
-        rows = share.where("all > 0").groupBy("reference", "i").agg(F.sum(F.col("n") / F.col("all")).alias("p")).collect()
+        means = share.where("all > 0").groupBy("reference", "i").agg(F.sum(F.col("n") / F.col("all")).alias("p"), F.count("*").alias("documents"))
+        rows = means.where(F.col("documents") >= min_documents).collect()
         for reference in {row.reference for row in rows}:
             values = np.array([p for _, p in sorted((row.i, row.p) for row in rows if row.reference == reference)])
             found[reference, name] = values / values.sum()
@@ -174,6 +175,7 @@ def quality_rules(
     max_character_distance: float = 0.22,
     max_word_distance: float = 0.28,
     min_words_compared: int = 100,
+    min_documents: int = 20,
 ) -> DataFrame:
     """Judge every document; one row per input row.
 
@@ -182,13 +184,15 @@ def quality_rules(
     or with more than ``max_repeat_percent`` of their words in repeated runs.
     The others are kept unless their characters or common words are further
     from the language's reference than allowed; word use is compared only from
-    ``min_words_compared`` words on, since short texts vary widely.  Languages without a word list,
-    and null, share one reference for characters.  An empty table gives an
-    empty result.
+    ``min_words_compared`` words on, since short texts vary widely.  Every value
+    of ``lang`` has a reference of its own.  Where it is null, or has fewer than
+    ``min_documents`` documents that pass the counting rules, there is nothing
+    to compare with and the distances are null.  An empty table gives an empty
+    result.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = write_once(measures(docs).withColumn("base_failed", failed), "quality-measures")
-    found = references(measured, min_words)
+    found = references(measured, min_words, min_documents)
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, character_distance double, word_distance double"
     judged = measured.mapInArrow(partial(_diverge, found=found), schema)
     compared = (F.col("n_words") >= min_words_compared) & F.col("word_distance").isNotNull()
@@ -200,8 +204,9 @@ def quality_rules(
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, columns unchanged."""
-    rejected = quality_rules(docs).where("not kept").select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected_id"], "left_anti")
+    rows = numbered(docs)
+    judged = quality_rules(rows.select(F.col("_row").alias("doc_id"), "text", "lang"))
+    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,19 @@ def test_quality_counts_and_verdict(spark, texts):
     assert rows[0].kept and rows[texts.index("x " * 3000)].n_repeat_words == 3000
 
 
+def test_clean_text_in_a_rare_language_stays(spark):
+    rng = random.Random(3)
+
+    def prose(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(120))
+
+    rows = [(i, prose("abcdeo"), "pt") for i in range(90)] + [(i, prose("абвгде"), "ru") for i in range(90, 120)]
+    rows += [(120, prose("αβγδε"), "el"), (121, prose("अआइईउ"), None), (None, prose("абвгде"), "ru"), (None, "too short", "ru")]
+    rows += [(122, prose("#$%&"), "ru")]
+    kept = quality.drop_low_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert Counter(r.lang for r in kept) == {"pt": 90, "ru": 31, "el": 1, None: 1}
+
+
 def test_mixing_takes_each_source_to_its_target(spark, texts):
     sources = ["b", "a", None, "c"]
     rows = mixing.mixing_report(frame(spark, texts, sources)).collect()
