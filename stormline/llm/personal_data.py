@@ -6,7 +6,8 @@ count as observed and carry no label.  Neighbouring words are linked, and so
 is each word with the previous one that repeats it or ends the same way, however
 far away.  Messages passed around these links make the labels of a document
 agree: the number that follows "+1 (017)" once is recognised where it stands
-alone.
+alone.  A document in which no pattern matched is labelled too, from the
+shapes of its words and their neighbours.
 
 Potentials are piecewise estimates from pattern labels over all documents:
 label frequencies by word shape, by neighbour and by skip link.
@@ -176,8 +177,8 @@ def beliefs(local: np.ndarray, edges: list[tuple[int, int, np.ndarray]]) -> np.n
 def added_spans(row: dict, unary: dict[int, np.ndarray], chain: np.ndarray, skip: np.ndarray) -> list[tuple[int, int, int]]:
     """Spans of words that the field labels and no pattern covers."""
     labels = np.array(row["labels"])
-    if not len(labels) or not labels.any():
-        return []  # nothing in the document to agree with
+    if not len(labels):
+        return []
     local = np.stack([unary[s] for s in row["shapes"]])
     known = np.flatnonzero(labels)
     local[known] = -20.0

@@ -202,6 +202,14 @@ def test_personal_data_patterns(spark):
     assert [rows[i].spans for i in (2, 3, 4)] == ["", "", ""]
 
 
+def test_a_phone_number_without_prefix_is_found_where_no_pattern_matches(spark):
+    # Made-up numbers.
+    docs = [f"call +1 (017) 555-{7000 + i} today" for i in range(60)] + ["call (017) 555-7713 today", "it was 1984"]
+    rows = {r.doc_id: r for r in personal_data.personal_data(frame(spark, docs)).collect()}
+    assert (rows[60].n_phone, rows[60].spans) == (0, "phone:5:10,phone:11:19")
+    assert rows[61].spans == ""
+
+
 def test_messages_carry_a_label_to_a_distant_repeat():
     skip = np.full((5, 5), -2.0) + np.eye(5) * 4
     local = np.log(np.array([[0.01, 0.01, 0.01, 0.01, 0.96], [0.5, 0.1, 0.1, 0.1, 0.2]]))
