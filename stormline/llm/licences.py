@@ -68,7 +68,8 @@ def licence_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
     templates = [(name, template_bigrams(text)) for name, texts in notices.items() for text in texts]
     constant = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, bigrams)).alias("template")) for name, bigrams in templates))
     known = docs.sparkSession.range(1).select(F.inline(constant)).withColumn("t", F.size("template"))
-    sizes = F.sequence(F.ceil(F.col("t") / spread).cast("int"), F.floor(F.col("t") * spread).cast("int"))
+    # One to spare on both sides, since the bounds are rounded; the exact test follows the join.
+    sizes = F.sequence(F.greatest(F.ceil(F.col("t") / spread).cast("int") - 1, F.lit(1)), F.floor(F.col("t") * spread).cast("int") + 1)
     known = known.withColumn("size", F.explode(sizes))
 
     text = text_or_empty()

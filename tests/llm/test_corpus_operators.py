@@ -194,6 +194,11 @@ def test_licence_notices(spark):
     assert found == {(0, "MIT"), (3, "Apache-2.0")}
 
 
+def test_a_licence_notice_exactly_at_the_limit_is_found(spark):
+    rows = licences.licence_notices(frame(spark, ["© 2024 All rights reserved."])).collect()
+    assert [(r.licence, r.dice) for r in rows] == [("all-rights-reserved", 0.8)]
+
+
 def test_personal_data_patterns(spark):
     docs = ["mail a.b@x.org_c@y.org, 10.0.0.300 or 10.0.0.30", "card 4111 1111 1111 1111 and +1 (017) 555-7713.", None, "4111 1111 1111 1112", ""]
     rows = {r.doc_id: r for r in personal_data.personal_data(frame(spark, docs)).collect()}
