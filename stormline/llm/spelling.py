@@ -28,7 +28,6 @@ from stormline.llm.common import write_once
 from stormline.llm.shingles import mix, texts
 from stormline.session import ship_package
 
-RUN = re.compile("[a-zÀ-ÿ]+")
 #: Closes every word in the trie, so that no word ends inside another.
 END = "."
 #: Longer words are compared by the hashes of what one missing letter leaves, since a trie needs a level per letter.
@@ -38,6 +37,7 @@ WORDS_HELD = 500_000
 
 
 def _counts(batches, min_letters: int):
+    runs = re.compile(f"[a-zÀ-ÿ]{{{min_letters},}}")
     held: Counter[str] = Counter()
 
     def passed_on() -> pa.RecordBatch:
@@ -45,7 +45,7 @@ def _counts(batches, min_letters: int):
 
     for batch in batches:
         for text in texts(batch["text"]):
-            held.update(run for run in RUN.findall(text.tobytes().lower().decode()) if len(run) >= min_letters)
+            held.update(runs.findall(text.tobytes().lower().decode()))
             if len(held) > WORDS_HELD:
                 yield passed_on()
                 held.clear()
@@ -70,44 +70,61 @@ def _readings(words: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("backwards"), F.concat(F.reverse("word"), F.lit(END)).alias("word")),
     )
     read = words.select(F.explode(ways).alias("way")).select("way.*")
-    return read.withColumn("half", F.floor((F.length("word") - 1) / 2).cast("int"))
+    return read.withColumn("half", F.floor((F.length("word") - F.col("backwards").cast("int")) / 2).cast("int"))
 
 
 def trie_edges(readings: DataFrame) -> DataFrame:
     """Edges (``backwards``, ``node``, ``letter``) with the ``depth`` of their node.
 
     ``only`` is the word behind the edge when there is just one; a walk is
-    then compared with the rest of that word at once.  A word is needed from
+    then compared with the rest of that word at once.  ``next`` has a bit for
+    every letter that can follow, which spares walks that would end there.  A word is needed from
     one letter before its half on, where its near words start to look for it.
     """
     depths = F.sequence(F.greatest(F.col("half") - 1, F.lit(0)), F.length("word") - 1)
     steps = readings.select("backwards", "word", F.explode(depths).alias("depth"))
     node, letter = F.substring("word", F.lit(1), F.col("depth")), F.substring("word", F.col("depth") + 1, F.lit(1))
-    edges = steps.groupBy("backwards", "depth", node.alias("node"), letter.alias("letter")).agg(F.min("word").alias("only"), F.max("word").alias("last"))
-    return edges.select("backwards", "depth", "node", "letter", F.when(F.col("only") == F.col("last"), F.col("only")).alias("only"))
+    after = _bit(F.substring("word", F.col("depth") + 2, F.lit(1)))
+    edges = steps.groupBy("backwards", "depth", node.alias("node"), letter.alias("letter")).agg(
+        F.min("word").alias("only"), F.max("word").alias("last"), F.bit_or(after).alias("next")
+    )
+    return edges.select("backwards", "depth", "node", "letter", "next", F.when(F.col("only") == F.col("last"), F.col("only")).alias("only"))
+
+
+def _bit(letter: F.Column) -> F.Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
 
 
 def _advance(walks: DataFrame, edges: DataFrame) -> DataFrame:
-    """Take every walk over the edges of its node; ``only`` is set where it has ended at another word."""
-    here = F.substring("word", F.col("position") + 1, F.lit(1))
-    after = F.substring("word", F.col("position") + 2, F.lit(1))
-    stays, leaves = F.col("letter") == here, (F.col("edits") == 0) & (F.col("letter") != here)
+    """Take every walk over the edges of its node, as far as it can go on from there.
+
+    ``only`` is set where a walk has ended at another word.
+    """
+
+    def letter(at: F.Column) -> F.Column:
+        return F.substring("word", at + 1, F.lit(1))
+
+    position, edits = F.col("position"), F.col("edits")
+    stays = F.col("letter") == letter(position)
+    leaves = (edits == 0) & ~stays
 
-    def move(allowed, letters: int, edits) -> F.Column:
-        return F.when(allowed, F.struct((F.col("position") + letters).alias("position"), edits.cast("int").alias("edits")))
+    def move(allowed: F.Column, letters: int, edits: F.Column) -> F.Column:
+        to = position + letters
+        goes_on = F.col("next").bitwiseAND(_bit(letter(to))) != 0
+        rest = F.substring("word", to + 1, F.length("word"))
+        ends = (edits == 1) & (F.substring("only", F.length("node") + 2, F.length("only")) == rest)
+        possible = allowed & F.when(F.col("only").isNull(), goes_on).otherwise(ends)
+        return F.when(possible, F.struct(to.alias("position"), edits.cast("int").alias("edits")))
 
     moves = F.array(
-        move(stays, 1, F.col("edits")),
+        move(stays, 1, edits),
         move(leaves, 1, F.lit(1)),  # another letter
         move(leaves, 0, F.lit(1)),  # an extra letter
-        move(leaves & (F.col("letter") == after), 2, F.lit(1)),  # a missing letter
+        move(leaves & (F.col("letter") == letter(position + 1)), 2, F.lit(1)),  # a missing letter
     )
-    met = walks.join(edges.drop("depth"), ["backwards", "node"]).where((F.col("edits") == 0) | stays)
-    moved = met.select("backwards", "word", F.concat("node", "letter").alias("node"), "only", F.explode(F.array_compact(moves)).alias("m"))
-    moved = moved.select("backwards", "word", "m.position", "node", "m.edits", "only")
-    rest = F.substring("word", F.col("position") + 1, F.length("word"))
-    ended = (F.col("edits") == 1) & (F.substring("only", F.length("node") + 1, F.length("only")) == rest)
-    return moved.where(F.when(F.col("only").isNull(), F.col("position") < F.length("word")).otherwise(ended))
+    met = walks.join(edges.drop("depth"), ["backwards", "node"]).where((edits == 0) | stays)
+    moved = met.select("backwards", "word", F.concat("node", "letter").alias("node"), "only", F.explode(moves).alias("m"))
+    return moved.where("m is not null").select("backwards", "word", "m.position", "node", "m.edits", "only")
 
 
 def _trie_pairs(words: DataFrame) -> DataFrame:
