@@ -23,9 +23,30 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows, stored with a key of their own in ``_row``, since identifiers can be null or repeat."""
-    return write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+#: What ``located`` adds to tell rows apart.
+PLACE = ["file", "at"]
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """The rows as ``doc``, with a key of their own in ``file`` and ``at``, since identifiers can be null or repeat.
+
+    A row read from Parquet files is known by its place there, so that no
+    copy is made.  Any other table is stored first.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = write_once(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    return docs.select(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"), F.struct("*").alias("doc"))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Located rows less those whose place is in ``dropped``, with their own columns again.
+
+    The places are stored first.  So Spark knows their size: it sends a short
+    list to all tasks and moves the documents only for a long one.
+    """
+    places = write_once(dropped.select(PLACE), "dropped-documents")
+    return rows.join(places, PLACE, "left_anti").select("doc.*")
 
 
 def write_once(df: DataFrame, name: str) -> DataFrame:

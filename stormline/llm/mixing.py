@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stormline.llm.common import WORD, read_documents, text_or_empty, write_once
+from stormline.llm.common import PLACE, WORD, located, read_documents, text_or_empty, write_once
 
 #: Weight at the start and at the end of training, dealt to the sources in order and repeated: 3, 1 and 2 on average.
 CURRICULUM = ((4.0, 2.0), (1.0, 1.0), (1.0, 3.0))
@@ -66,9 +66,9 @@ def _place(words_before: Column, target: Column, lean: Column) -> Column:
     """When, from 0 to 1, a source's demand reaches a number of words.
 
     The weight is linear in time, so cumulative demand is quadratic and has a
-    closed inverse.
+    closed inverse.  A source without words is never asked for any.
     """
-    reached = F.least(words_before / target, F.lit(1.0))
+    reached = F.coalesce(F.least(F.try_divide(words_before, target), F.lit(1.0)), F.lit(0.0))
     return 2 * reached / ((1 - lean) + F.sqrt((1 - lean) * (1 - lean) + 4 * lean * reached))
 
 
@@ -147,14 +147,15 @@ def mix_documents(
     A document appears once per pass that uses it.  Where a source's target
     ends inside a document, that last use holds only the words the mix takes.
     """
-    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
-    sized = _sized(packed).drop("text")
-    sizes = write_once(sized.select("source", "size"), "document-sizes")
-    plan = mixing_plan(sized, source_targets(sizes, curriculum, share, passes))
-    uses = plan.select("row", "size", F.explode("uses").alias("use")).orderBy("use.position", "row.doc_id")
-    cut = uses.select("row.*", F.col("use.words").alias("_words"), F.col("size").alias("_size"))
-    text = F.when(F.col("_words") < F.col("_size"), _first_words("text", F.col("_words"))).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(docs.columns)
+    rows = located(docs)
+    sizes = write_once(_sized(rows.select(*PLACE, "doc.doc_id", "doc.source", "doc.text")).drop("text"), "document-sizes")
+    plan = mixing_plan(sizes, source_targets(sizes, curriculum, share, passes))
+    # Texts join the finished plan, so they move once for the join, if at all, and once into training order.
+    uses = write_once(plan.select(*PLACE, "size", F.explode("uses").alias("use")), "document-uses")
+    cut = rows.join(uses, PLACE).orderBy("use.position", "doc.doc_id", *PLACE)
+    words, whole = F.col("use.words"), F.col("doc.text")
+    text = F.when(words < F.col("size"), _first_words("doc.text", words)).otherwise(whole)
+    return cut.select(*(text.alias(name) if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns))
 
 
 def documents_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@
    thousands of copies are compared once.
 2. Signatures are cut into bands; two classes that agree in a band are a
    candidate pair.
-3. A candidate's signatures are compared batch by batch.  After each batch
+3. A candidate's signatures are compared batch by batch, first one bit of each
+   value, which travels with the band keys, then the values themselves.  After each batch
    the pair is dropped when the posterior probability that its similarity
    reaches the limit falls below the chosen miss probability.
 4. Survivors are confirmed on their full shingle sets.
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.common import numbered, read_documents, write_once
+from stormline.llm.common import PLACE, located, read_documents, without, write_once
 from stormline.llm.components import connected_components
 from stormline.llm.shingles import column_words, hash_functions, shingle_set, signature, window_hashes
 from stormline.session import ship_package
@@ -37,6 +38,8 @@ ROWS = 5
 BATCH = 25
 BLOCK = 128
 PIVOT_ROUNDS = 3
+#: Values of a signature of which one bit goes along with the band keys.
+SKETCH = 128
 
 
 def band_count(percent: int, miss: float) -> int:
@@ -44,7 +47,7 @@ def band_count(percent: int, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** ROWS))
 
 
-def least_matches(seen: int, percent: int, miss: float) -> int:
+def least_matches(seen: int, percent: float, miss: float) -> int:
     """Fewest equal values among ``seen`` that keep a pair in the running.
 
     With a uniform prior the posterior of the similarity is a beta
@@ -90,37 +93,60 @@ def _small(batches, rows: int = 1000):
             yield batch.slice(start, rows)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """The lowest bits of a signature's first values, as two integers."""
+    bits = np.zeros(SKETCH, np.uint8)
+    bits[: len(values)] = values[:SKETCH] & np.uint32(1)
+    return np.packbits(bits).view(np.int64)
+
+
+def _sketches_allow(percent: int, miss: float) -> str:
+    """Whether ``sketch`` and ``p.sketch`` leave a pair in the running: bits of unlike values agree half the time."""
+    seen = min(SKETCH, ROWS * band_count(percent, miss))
+    most = seen - least_matches(seen, (100 + percent) / 2, miss)
+    return f"bit_count(sketch[0] ^ p.sketch[0]) + bit_count(sketch[1] ^ p.sketch[1]) <= {most}"
+
+
 def _sign(batches, width: int, bands: int):
     functions = hash_functions(ROWS * bands)
     for batch in _small(batches):
-        counts, keys, signatures, buckets = [], [], [], []
+        counts, keys, signatures, sketches, buckets = [], [], [], [], []
         for _, words in column_words(batch["text"]):
             shingles = shingle_set(words, width)
             values = signature(shingles, functions) if len(shingles) else np.empty(0, np.uint32)
             counts.append(len(shingles))
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             signatures.append(values.tobytes())
+            sketches.append(sketch(values))
             bands = values.reshape(-1, ROWS).astype(np.uint64)
             buckets.append(window_hashes(np.column_stack((np.arange(len(bands), dtype=np.uint64), bands)).ravel(), ROWS + 1)[:: ROWS + 1].view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), _lists(buckets, pa.int64())],
-            names=["doc_id", "row", "n_shingles", "set_key", "signature", "buckets"],
+            [
+                *(batch[name] for name in (*PLACE, "doc_id")),
+                pa.array(counts, pa.int64()),
+                pa.array(keys, pa.binary()),
+                pa.array(signatures, pa.binary()),
+                _lists(sketches, pa.int64()),
+                _lists(buckets, pa.int64()),
+            ],
+            names=[*PLACE, "doc_id", "n_shingles", "set_key", "signature", "sketch", "buckets"],
         )
 
 
 def signatures(rows: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
-    """Per numbered document the size and a digest of its shingle set, its signature and its band keys."""
+    """Per located document a number, the size and a digest of its shingle set, its signature and its band keys."""
     ship_package(rows.sparkSession)
-    return rows.select(F.col("doc_id").cast("long"), F.col("_row").alias("row"), F.col("text").cast("string")).mapInArrow(
+    signed = rows.select(*PLACE, F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").cast("string").alias("text")).mapInArrow(
         partial(_sign, width=width, bands=band_count(percent, miss)),
-        "doc_id long, row long, n_shingles long, set_key binary, signature binary, buckets array<long>",
+        "file long, at long, doc_id long, n_shingles long, set_key binary, signature binary, sketch array<long>, buckets array<long>",
     )
+    return signed.withColumn("row", F.monotonically_increasing_id())
 
 
 def _shingle_rows(batches, width: int):
     for batch in _small(batches):
         rows = [shingle_set(words, width).view(np.int64) for _, words in column_words(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["row"], _lists(rows, pa.int64())], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["id"], _lists(rows, pa.int64())], names=["id", "shingles"])
 
 
 def _prune(batches, floors: list[tuple[int, int]]):
@@ -219,15 +245,15 @@ def _rest(members: DataFrame, reps: DataFrame, sets: DataFrame, percent: int, fl
 def _open(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that still hold more than one component."""
     labelled = members.join(components.withColumnRenamed("node", "id").withColumnRenamed("component", "joined"), "id", "left")
-    labelled = labelled.select("id", "band", "bucket", F.coalesce("joined", "id").alias("component"))
+    labelled = labelled.select("id", "band", "bucket", "sketch", F.coalesce("joined", "id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
     return labelled.join(mixed.select("bucket"), "bucket")
 
 
 def _grouped(rows: DataFrame, percent: int, width: int = 5, miss: float = 1e-5) -> DataFrame:
-    """``near_duplicates`` of numbered documents, with each one's ``row``.
+    """``near_duplicates`` of located documents, with each one's place.
 
-    Classes and links go by row number.  Identifiers only decide which
+    Classes and links go by a number for each row.  Identifiers only decide which
     document stands for a component: the smallest, null last.
     """
     floors = _floors(percent, miss)
@@ -235,17 +261,17 @@ def _grouped(rows: DataFrame, percent: int, width: int = 5, miss: float = 1e-5)
     filled = signed.where("n_shingles > 0")
     reps = write_once(
         filled.groupBy("set_key")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "signature", "buckets")).alias("r"))
-        .select("set_key", F.col("r.row").alias("id"), F.struct("r.unnamed", "r.doc_id", "r.row").alias("first"), "r.signature", "r.buckets"),
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "file", "at", "signature", "sketch", "buckets")).alias("r"))
+        .select("set_key", F.col("r.row").alias("id"), F.struct("r.unnamed", "r.doc_id", "r.row").alias("first"), "r.file", "r.at", "r.signature", "r.sketch", "r.buckets"),
         "classes",
     )
-    keys = reps.select("id", F.posexplode("buckets").alias("band", "bucket"))
+    keys = reps.select("id", "sketch", F.posexplode("buckets").alias("band", "bucket"))
     shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
     members = write_once(keys.join(shared, "bucket"), "bands")
 
-    # Shingle sets only of documents that have a candidate at all.
-    wanted = members.select(F.col("id").alias("row")).distinct()
-    texts = rows.select(F.col("_row").alias("row"), F.col("text").cast("string")).join(wanted, "row", "left_semi")
+    # Shingle sets only of documents that have a candidate at all.  Their places are stored, so that Spark knows their size.
+    wanted = write_once(reps.select("id", *PLACE).join(members.select("id").distinct(), "id", "left_semi"), "compared-documents")
+    texts = rows.join(wanted, PLACE).select("id", F.col("doc.text").cast("string").alias("text"))
     sets = write_once(texts.mapInArrow(partial(_shingle_rows, width=width), "id long, shingles array<long>"), "shingles")
 
     components = None
@@ -254,10 +280,10 @@ def _grouped(rows: DataFrame, percent: int, width: int = 5, miss: float = 1e-5)
         if turn < PIVOT_ROUNDS:
             # The smallest row number first, then a member of some other component each time.
             order = F.col("id") if turn == 0 else F.xxhash64("component", F.lit(turn))
-            pivots = left.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id", "component")).alias("p"))
+            pivots = left.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id", "component", "sketch")).alias("p"))
             # Every member meets the pivot here, so the pivot itself is done in this bucket.
             left = write_once(left.join(pivots, "bucket").where("id != p.id"), "left")
-            pairs = left.where("component != p.component").select(
+            pairs = left.where("component != p.component").where(_sketches_allow(percent, miss)).select(
                 F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")
             )
             found = _linked(pairs.distinct(), reps, sets, percent, floors)
@@ -278,7 +304,7 @@ def _grouped(rows: DataFrame, percent: int, width: int = 5, miss: float = 1e-5)
     labels = components.join(firsts, "component").select("node", "shared")
     classes = own.join(labels, "node", "left").select("set_key", F.coalesce("shared", "first").alias("first"))
     return signed.join(classes, "set_key", "left").select(
-        "row",
+        *PLACE,
         "doc_id",
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -297,14 +323,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, miss: fl
     no band, and that one batch of the sequential test drops it.  Rows whose
     identifier is null or repeats are each judged by their own text.
     """
-    return _grouped(numbered(docs.select("doc_id", "text")), percent, width, miss).drop("row")
+    return _grouped(located(docs), percent, width, miss).drop(*PLACE)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with one of every group of near duplicates, columns unchanged."""
-    rows = numbered(docs)
-    kept = _grouped(rows, percent).where("kept").select(F.col("row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = located(docs)
+    return without(rows, _grouped(rows, percent).where("not kept"))
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ remainder left opens a window, and subset sums over the other lengths (a
 bitset) find what fills it best.  A pattern found once is repeated while its
 lengths last.  Pieces then find their window by their rank within their
 length.
+
+Where the order of documents matters, as after mixing for a curriculum, each
+stored file is packed by itself and the files follow each other.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from stormline.llm.common import read_documents, write_once
 from stormline.session import ship_package
 
 END_OF_DOCUMENT = 1
+#: Pieces of one length that are ranked together.
+RANKED_TOGETHER = 50_000
 SEGMENT = 1 << 20
 
 #: How byte-level BPE splits text before merging: contractions, letters, digits, other marks, white space.
@@ -67,26 +72,27 @@ def _cut(batches, vocabulary: str | None, window: int, with_ids: bool):
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for doc_id, text, block in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "block")), strict=True):
                 ids = token_ids(text, encoder)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), piece))
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), block, piece))
             columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            columns.append(pa.array([row[5] for row in rows], pa.string()))
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "block"]
             if with_ids:
-                offsets = np.cumsum([0, *(len(row[5]) for row in rows)]).astype(np.int32)
-                values = np.concatenate([row[5] for row in rows]).astype(np.int32)
+                offsets = np.cumsum([0, *(len(row[6]) for row in rows)]).astype(np.int32)
+                values = np.concatenate([row[6] for row in rows]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def token_pieces(docs: DataFrame, window: int, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Every document's tokens, cut at multiples of the window; a null text has only the end mark."""
+    """The tokens of every document of a ``block``, cut at multiples of the window; a null text has only the end mark."""
     ship_package(docs.sparkSession)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, block string" + ", ids array<int>" * with_ids
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "block").mapInArrow(
         partial(_cut, vocabulary=vocabulary, window=window, with_ids=with_ids), schema
     )
 
@@ -151,33 +157,50 @@ def plan_windows(counts: dict[int, int], window: int) -> list[tuple[int, int, in
     return plan
 
 
-def pack_pieces(pieces: DataFrame, window: int, slots: int = 64) -> DataFrame:
+def _plans(counts: DataFrame, window: int) -> DataFrame:
+    """The plan of every block, with its windows numbered after those of the blocks before."""
+
+    def plan(table: pa.Table) -> pa.Table:
+        found = plan_windows(dict(zip(table["length"].to_pylist(), table["n"].to_pylist(), strict=True)), window)
+        names = ["length", "first", "last", "used", "window", "offset"]
+        columns = {name: pa.array([row[i] for row in found], pa.int64()) for i, name in enumerate(names)}
+        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(found), pa.string()), **columns})
+
+    schema = "block string, length long, first long, last long, used long, window long, offset long"
+    plans = write_once(counts.groupBy("block").applyInArrow(plan, schema), "packing-plans")
+    windows = plans.groupBy("block").agg(F.max(F.expr("window + (last - first + 1) div used")).alias("windows"))
+    before = windows.select("block", (F.sum("windows").over(W.orderBy("block")) - F.col("windows")).alias("before"))
+    return write_once(plans.join(before, "block").withColumn("window", F.col("window") + F.col("before")).drop("before"), "packing-plans")
+
+
+def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces.
 
     Ranks within a length are counted per hash slot and shifted by the slots
     before, so a length that most documents share is spread over tasks.  The
-    plan has a few rows for each of at most ``window`` lengths.
+    plan has a few rows for each of at most ``window`` lengths of a block.
     """
-    dealt = pieces.withColumn("_slot", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(slots)))
-    sizes = dealt.groupBy("length", "_slot").agg(F.count("*").alias("n"))
-    before = sizes.withColumn("_before", F.sum("n").over(W.partitionBy("length").orderBy("_slot")) - F.col("n")).drop("n")
-    counts = {row.length: row.n for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = pieces.sparkSession.createDataFrame(
-        plan_windows(counts, window), "_length long, _first long, _last long, _used long, _window long, _from long"
-    )
-    order = W.partitionBy("length", "_slot").orderBy("doc_id", "start", "ids_crc32")
-    ranked = dealt.withColumn("_rank", F.row_number().over(order)).join(F.broadcast(before), ["length", "_slot"])
-    ranked = ranked.withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
-    inside = F.col("_rank") - F.col("_first")
-    here = (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("_first"), F.col("_last"))
-    return ranked.join(F.broadcast(plan), here).select(
-        *pieces.columns,
-        (F.col("_window") + F.floor(inside / F.col("_used"))).alias("sequence_id"),
-        (F.col("_from") + F.pmod(inside, F.col("_used")) * F.col("length")).alias("offset"),
+    ship_package(pieces.sparkSession)
+    slots = 1 + pieces.count() // RANKED_TOGETHER
+    dealt = pieces.withColumn("slot", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(slots)))
+    sizes = write_once(dealt.groupBy("block", "length", "slot").agg(F.count("*").alias("n")), "piece-counts")
+    shifted = F.sum("n").over(W.partitionBy("block", "length").orderBy("slot")) - F.col("n")
+    before = write_once(sizes.select("block", "length", "slot", shifted.alias("before")), "piece-ranks")
+    plans = _plans(sizes.groupBy("block", "length").agg(F.sum("n").alias("n")), window)
+    order = W.partitionBy("block", "length", "slot").orderBy("doc_id", "start", "ids_crc32")
+    ranked = dealt.withColumn("rank", F.row_number().over(order)).join(before, ["block", "length", "slot"])
+    ranked = ranked.withColumn("rank", F.col("rank") - 1 + F.col("before"))
+    inside = F.col("rank") - F.col("first")
+    return ranked.join(plans, ["block", "length"]).where("rank between first and last").select(
+        *(name for name in pieces.columns if name != "block"),
+        (F.col("window") + F.floor(inside / F.col("used"))).alias("sequence_id"),
+        (F.col("offset") + F.pmod(inside, F.col("used")) * F.col("length")).alias("offset"),
     )
 
 
-def pack_documents(docs: DataFrame, window: int = 2048, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, window: int = 2048, vocabulary: str | None = None, with_ids: bool = False, in_order: bool = False
+) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
@@ -187,8 +210,14 @@ def pack_documents(docs: DataFrame, window: int = 2048, vocabulary: str | None =
     document of one token, the end mark.  Rows that repeat an identifier are
     packed like any other.  ``vocabulary`` is a rank file of byte-level BPE,
     by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+
+    With ``in_order``, documents read from Parquet files keep their order from
+    file to file, so that sequences follow a curriculum; only inside a file
+    are pieces moved to fill sequences.
     """
-    return pack_pieces(write_once(token_pieces(docs, window, vocabulary, with_ids), "token-pieces"), window)
+    block = docs.metadataColumn("_metadata")["file_name"] if in_order else F.lit("all")
+    pieces = token_pieces(docs.select("doc_id", "text", block.alias("block")), window, vocabulary, with_ids)
+    return pack_pieces(write_once(pieces, "token-pieces"), window)
 
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.common import numbered, read_documents, write_once
+from stormline.llm.common import PLACE, located, read_documents, without, write_once
 from stormline.llm.shingles import column_words, texts, window_hashes, word_hashes
 from stormline.session import ship_package
 
@@ -155,7 +155,7 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> float:
     return max(0.0, entropy(middle) - (entropy(p) + entropy(reference)) / 2) ** 0.5
 
 
-def _diverge(batches, found: dict[tuple[str, str], np.ndarray]):
+def _diverge(batches, found: dict[tuple[str, str], np.ndarray], keep: Sequence[str]):
     for batch in batches:
         columns = []
         for name in ("characters", "common"):
@@ -164,7 +164,7 @@ def _diverge(batches, found: dict[tuple[str, str], np.ndarray]):
                 usual = found.get((reference, name))
                 distances.append(jensen_shannon(np.array(counts), usual) if usual is not None and sum(counts) else None)
             columns.append(pa.array(distances, pa.float64()))
-        kept = batch.select(["doc_id", *COUNTS, "base_failed"])
+        kept = batch.select([*keep, "doc_id", *COUNTS, "base_failed"])
         yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*kept.schema.names, "character_distance", "word_distance"])
 
 
@@ -176,11 +176,12 @@ def quality_rules(
     max_word_distance: float = 0.28,
     min_words_compared: int = 100,
     min_documents: int = 20,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every document; one row per input row.
 
-    Reads ``doc_id``, ``text`` and ``lang``; other columns are ignored, a null
-    text has no words.  ``base_failed`` marks texts shorter than ``min_words``
+    Reads ``doc_id``, ``text`` and ``lang``, and passes on the columns to
+    ``keep``; others are ignored, a null text has no words.  ``base_failed`` marks texts shorter than ``min_words``
     or with more than ``max_repeat_percent`` of their words in repeated runs.
     The others are kept unless their characters or common words are further
     from the language's reference than allowed; word use is compared only from
@@ -191,10 +192,11 @@ def quality_rules(
     result.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    measured = write_once(measures(docs).withColumn("base_failed", failed), "quality-measures")
+    measured = write_once(measures(docs, keep).withColumn("base_failed", failed), "quality-measures")
     found = references(measured, min_words, min_documents)
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, character_distance double, word_distance double"
-    judged = measured.mapInArrow(partial(_diverge, found=found), schema)
+    schema = [*(f"{name} {measured.schema[name].dataType.simpleString()}" for name in keep), "doc_id long", *(f"{c} long" for c in COUNTS)]
+    schema += ["base_failed boolean", "character_distance double", "word_distance double"]
+    judged = measured.mapInArrow(partial(_diverge, found=found, keep=keep), ", ".join(schema))
     compared = (F.col("n_words") >= min_words_compared) & F.col("word_distance").isNotNull()
     usual = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (
         ~compared | (F.col("word_distance") <= max_word_distance)
@@ -204,9 +206,9 @@ def quality_rules(
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, columns unchanged."""
-    rows = numbered(docs)
-    judged = quality_rules(rows.select(F.col("_row").alias("doc_id"), "text", "lang"))
-    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    rows = located(docs)
+    judged = quality_rules(rows.select("file", "at", "doc.doc_id", "doc.text", "doc.lang"), keep=PLACE)
+    return without(rows, judged.where("not kept"))
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
