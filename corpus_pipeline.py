@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise and pack into sequences, token ids included."""
-    return pack_documents(docs, with_ids=True)
+    """Tokenise and pack into sequences that follow the training order, token ids included."""
+    return pack_documents(docs, with_ids=True, in_order=True)
 
 
 STAGES = [
