@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import daily, dashboard, explore, forecast, ingest, stats, streams
+from stormline.plans import archive, daily, dashboard, explore, forecast, ingest, stats, streams
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -46,6 +46,10 @@ JOBS = {
     "backfill_missing_values": ingest.backfill_missing_values,
     "migrate_legacy_schema": ingest.migrate_legacy_schema,
     "merge_legacy_archive": ingest.merge_legacy_archive,
+    "rebuild_archive": archive.rebuild_archive,
+    "nightly_refresh": archive.nightly_refresh,
+    "forecast_backtest": forecast.forecast_backtest,
+    "forecast_backtest_errors": forecast.forecast_backtest_errors,
     "forecast_rf_report": forecast.forecast_rf_report,
     "forecast_rf_rolling": forecast.forecast_rf_rolling,
     "forest_holdout_metrics": forecast.forest_holdout_metrics,

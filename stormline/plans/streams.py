@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormline.schema import ARCHIVE_SCHEMA
 from stormline.session import work_dir
-from stormline.sources.tables import read_archive, table_path
+from stormline.sources import versions
+from stormline.sources.tables import table_path
 from stormline.streaming import ingest as stream_ingest
 from stormline.streaming import summaries
 
@@ -32,10 +34,10 @@ def streaming_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows a continuous load of the landed responses appends to the archive."""
-    return stream_ingest.streaming_ingest_job(
-        spark,
-        table_path(tables_dir, "payloads"),
-        read_archive(spark, tables_dir),
-        work_dir(spark, "streaming_ingest_payloads"),
-    )
+    """Rows a continuous load of the landed responses adds to the archive.
+
+    The archive's files are taken over by a versioned table, which the stream then extends.
+    """
+    run = work_dir(spark, "streaming_ingest_payloads")
+    versions.create(spark, f"{run}/archive", ARCHIVE_SCHEMA, adopt=table_path(tables_dir, "hourly_weather"))
+    return stream_ingest.streaming_ingest_job(spark, table_path(tables_dir, "payloads"), f"{run}/archive", run)

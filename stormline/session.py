@@ -121,6 +121,32 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; empty when the folder does not exist."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file; fails when it exists."""
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
     """A digest of the files under ``paths`` (name, size, modification time) and ``settings``.
 

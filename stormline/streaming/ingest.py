@@ -1,18 +1,14 @@
-"""Continuous insert-only load of landed responses.
+"""Continuous load of landed responses into a versioned archive.
 
-Responses arrive as Parquet files and are read as a stream with a declared
-schema.  Each micro-batch is handled by ``foreachBatch``:
+Responses arrive as Parquet files, in any order, and are read as a stream with
+a declared schema.  Each micro-batch writes its invalid responses to
+``quarantine/batch_id=<n>`` with their reason and merges the valid ones into
+the archive table: rows stored before the stream's first start never change,
+and of the others the earliest fetch counts, also when it arrives late.
 
-1. invalid responses are written to ``quarantine/batch_id=<n>`` with their reason;
-2. valid ones are tabulated and reduced to the earliest fetch per
-   ``(station_id, date)`` within the batch;
-3. keys already in the archive at the start of the job, or appended by an
-   earlier batch, are dropped (an anti-join on the two key columns);
-4. the rest are written to ``appended/batch_id=<n>``.
-
-A replayed batch (after a crash) rewrites its own folders and only compares
-with earlier batches, so no row is lost or written twice; a response landed
-again under a new id finds its keys already appended.
+The archive changes in whole versions and merging a batch again changes
+nothing.  So a stop at any point followed by a restart loses and repeats no
+row, and only keys of the batch's own years are read for it.
 """
 
 from __future__ import annotations
@@ -20,66 +16,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, MEASUREMENTS, PAYLOADS_SCHEMA, STATION, TIME
-from stormline.sources.ingest import conform_to_schema, earliest_per_key, new_rows, payload_span
-from stormline.sources.payloads import check_payloads, expand
+from stormline.schema import PAYLOADS_SCHEMA
+from stormline.sources.loads import loaded_rows, merge_responses
+from stormline.sources.payloads import check_payloads
 from stormline.streaming.common import read_stream, run_until_caught_up
 
 
-def _appended_before(spark: SparkSession, appended_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        earlier = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", appended_dir).parquet(f"{appended_dir}/batch_id=*")
-    except Exception as err:  # no earlier batch wrote any file yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return earlier.where(F.col("batch_id") < batch_id).select(STATION, TIME)
-
-
-def payload_batch_writer(spark: SparkSession, archive: DataFrame, run_dir: str):
-    archive_keys = archive.select(STATION, TIME)
-
+def payload_batch_writer(table: str, run_dir: str, load: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_payloads(batch)
-        bad = checked.where(~F.col("valid")).withColumn(
+        bad = check_payloads(batch).where(~F.col("valid")).withColumn(
             "reason", F.when(F.col("expected").isNull(), "bad_window").otherwise("length_mismatch")
         )
         bad.drop("valid").write.mode("overwrite").parquet(f"{run_dir}/quarantine/batch_id={batch_id}")
-        readings = expand(checked.where("valid"))
-        best = earliest_per_key(readings, [c for c in MEASUREMENTS if c in readings.columns])
-        rows, _ = conform_to_schema(best, ARCHIVE_SCHEMA)
-        span = payload_span(batch)
-        fresh = rows.where(F.lit(False)) if span is None else new_rows(rows, archive_keys, span)
-        earlier = _appended_before(spark, f"{run_dir}/appended", batch_id)
-        if earlier is not None:
-            fresh = new_rows(fresh, earlier)
-        fresh.select(*ARCHIVE_COLUMNS).write.mode("overwrite").parquet(f"{run_dir}/appended/batch_id={batch_id}")
+        merge_responses(batch, table, load)
 
     return handle
 
 
-def start_payload_stream(spark: SparkSession, source: str, archive: DataFrame, run_dir: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
+def start_payload_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    run_dir: str,
+    load: str = "payload-stream",
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Start or resume the load ``load`` into the versioned archive at ``table``, which must exist.
+
+    ``run_dir`` keeps the stream's progress and its quarantine.
+    """
     stream = read_stream(spark, source, PAYLOADS_SCHEMA, max_files_per_trigger)
     return (
         stream.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
-        .foreachBatch(payload_batch_writer(spark, archive, run_dir))
+        .foreachBatch(payload_batch_writer(table, run_dir, load))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def appended_rows(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Every row the stream has appended so far."""
-    return (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .option("basePath", f"{run_dir}/appended")
-        .parquet(f"{run_dir}/appended/batch_id=*")
-        .select(*ARCHIVE_COLUMNS)
-    )
-
-
-def streaming_ingest_job(spark: SparkSession, source: str, archive: DataFrame, run_dir: str) -> DataFrame:
-    run_until_caught_up(start_payload_stream(spark, source, archive, run_dir))
-    return appended_rows(spark, run_dir)
+def streaming_ingest_job(spark: SparkSession, source: str, table: str, run_dir: str) -> DataFrame:
+    """Consume what has landed and return the rows that the stream has added to the archive."""
+    run_until_caught_up(start_payload_stream(spark, source, table, run_dir))
+    return loaded_rows(spark, table, "payload-stream")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stormline.plans import daily, explore, ingest
 from stormline.schema import ARCHIVE_SCHEMA, PAYLOADS_SCHEMA
-from stormline.sources.tables import read_archive, read_table
+from stormline.sources import versions
+from stormline.sources.loads import loaded_rows
+from stormline.sources.tables import read_archive, read_table, table_path
 from stormline.streaming import ingest as stream_ingest
 from stormline.streaming import summaries
 from stormline.streaming.common import run_until_caught_up
@@ -71,19 +73,20 @@ def test_profile_stream_matches_batch(spark, tmp_path):
 
 
 def test_payload_stream_restart_matches_batch(spark, tmp_path):
+    """The latest fetches land first, with stops between; the rows are those of the batch load, and in the archive."""
     payloads = read_table(spark, TABLES, "payloads")
     ordered = payloads.withColumn("_rank", F.percent_rank().over(Window.orderBy("fetched_at", "payload_id")))
     folders = []
-    for k, (lo, hi) in enumerate([(0.0, 0.4), (0.4, 0.7), (0.7, 1.01)]):
+    for k, (lo, hi) in enumerate([(0.7, 1.01), (0.4, 0.7), (0.0, 0.4)]):
         path = str(tmp_path / f"src{k}")
         ordered.where((F.col("_rank") >= lo) & (F.col("_rank") < hi)).drop("_rank").coalesce(1).write.parquet(path)
         folders.append(path)
-    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
-    archive = read_archive(spark, TABLES)
-    land(spark, folders[:1], landing, PAYLOADS_SCHEMA)
-    run_until_caught_up(stream_ingest.start_payload_stream(spark, landing, archive, run, max_files_per_trigger=1))
-    land(spark, folders[1:] + folders[:1], landing, PAYLOADS_SCHEMA)
-    run_until_caught_up(stream_ingest.start_payload_stream(spark, landing, archive, run, max_files_per_trigger=1))
-    got = stream_ingest.appended_rows(spark, run)
-    assert got.count() == got.select("station_id", "date").distinct().count()
-    same(rows(got, 2), rows(ingest.ingest_payloads(spark, TABLES), 2))
+    landing, run, table = (str(tmp_path / name) for name in ("landing", "run", "archive"))
+    versions.create(spark, table, ARCHIVE_SCHEMA, adopt=table_path(TABLES, "hourly_weather"))
+    for landed in (folders[:1], folders[1:2], folders[2:] + folders[:1]):
+        land(spark, landed, landing, PAYLOADS_SCHEMA)
+        run_until_caught_up(stream_ingest.start_payload_stream(spark, landing, table, run, max_files_per_trigger=1))
+    got = loaded_rows(spark, table, "payload-stream")
+    expected = ingest.ingest_payloads(spark, TABLES)
+    same(rows(got, 2), rows(expected, 2))
+    assert versions.read(spark, table).count() == read_archive(spark, TABLES).count() + expected.count()
