@@ -6,7 +6,7 @@ the window, so the filling is planned on that table alone: the longest
 remainder left opens a window, and subset sums over the other lengths (a
 bitset) find what fills it best.  A pattern found once is repeated while its
 lengths last.  Pieces then find their window by their rank within their
-length.
+length, which each task counts for its own pieces, so that no tokens move.
 
 Where the order of documents matters, as after mixing for a curriculum, each
 stored file is packed by itself and the files follow each other.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -30,8 +31,6 @@ from stormline.llm.common import read_documents, write_once
 from stormline.session import ship_package
 
 END_OF_DOCUMENT = 1
-#: Pieces of one length that are ranked together.
-RANKED_TOGETHER = 50_000
 SEGMENT = 1 << 20
 
 #: How byte-level BPE splits text before merging: contractions, letters, digits, other marks, white space.
@@ -68,6 +67,7 @@ def token_ids(text: str | None, encoder) -> np.ndarray:
 
 def _cut(batches, vocabulary: str | None, window: int, with_ids: bool):
     encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    seen: Counter[tuple[str, int]] = Counter()
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
@@ -76,25 +76,31 @@ def _cut(batches, vocabulary: str | None, window: int, with_ids: bool):
                 ids = token_ids(text, encoder)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), block, piece))
-            columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)]
-            columns.append(pa.array([row[5] for row in rows], pa.string()))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "block"]
+                    key = (block, len(piece))
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), seen[key], block, piece))
+                    seen[key] += 1
+            columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(6)]
+            columns.append(pa.array([row[6] for row in rows], pa.string()))
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "nth", "block"]
             if with_ids:
-                offsets = np.cumsum([0, *(len(row[6]) for row in rows)]).astype(np.int32)
-                values = np.concatenate([row[6] for row in rows]).astype(np.int32)
+                offsets = np.cumsum([0, *(len(row[7]) for row in rows)]).astype(np.int32)
+                values = np.concatenate([row[7] for row in rows]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def token_pieces(docs: DataFrame, window: int, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
-    """The tokens of every document of a ``block``, cut at multiples of the window; a null text has only the end mark."""
+    """The tokens of every document of a ``block``, cut at multiples of the window; a null text has only the end mark.
+
+    ``nth`` counts the pieces of one length and block within their ``task``.
+    """
     ship_package(docs.sparkSession)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, block string" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "block").mapInArrow(
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, nth long, block string" + ", ids array<int>" * with_ids
+    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "block").mapInArrow(
         partial(_cut, vocabulary=vocabulary, window=window, with_ids=with_ids), schema
     )
+    return pieces.withColumn("task", F.spark_partition_id())
 
 
 def best_filling(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -167,7 +173,8 @@ def _plans(counts: DataFrame, window: int) -> DataFrame:
         return pa.table({"block": pa.array([table["block"][0].as_py()] * len(found), pa.string()), **columns})
 
     schema = "block string, length long, first long, last long, used long, window long, offset long"
-    plans = write_once(counts.groupBy("block").applyInArrow(plan, schema), "packing-plans")
+    width = 4 * counts.sparkSession.sparkContext.defaultParallelism  # small tables, but every plan takes a while
+    plans = write_once(counts.repartition(width, "block").groupBy("block").applyInArrow(plan, schema), "packing-plans")
     windows = plans.groupBy("block").agg(F.max(F.expr("window + (last - first + 1) div used")).alias("windows"))
     before = windows.select("block", (F.sum("windows").over(W.orderBy("block")) - F.col("windows")).alias("before"))
     return write_once(plans.join(before, "block").withColumn("window", F.col("window") + F.col("before")).drop("before"), "packing-plans")
@@ -176,23 +183,20 @@ def _plans(counts: DataFrame, window: int) -> DataFrame:
 def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces.
 
-    Ranks within a length are counted per hash slot and shifted by the slots
-    before, so a length that most documents share is spread over tasks.  The
-    plan has a few rows for each of at most ``window`` lengths of a block.
+    A piece's rank within its length is its number in its task, shifted by the
+    tasks before.  Shifts and plans are stored first: Spark sends them to all
+    tasks while they are small, and joins by block and length beyond that.
+    The plan has a few rows for each of at most ``window`` lengths of a block.
     """
     ship_package(pieces.sparkSession)
-    slots = 1 + pieces.count() // RANKED_TOGETHER
-    dealt = pieces.withColumn("slot", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(slots)))
-    sizes = write_once(dealt.groupBy("block", "length", "slot").agg(F.count("*").alias("n")), "piece-counts")
-    shifted = F.sum("n").over(W.partitionBy("block", "length").orderBy("slot")) - F.col("n")
-    before = write_once(sizes.select("block", "length", "slot", shifted.alias("before")), "piece-ranks")
+    sizes = write_once(pieces.groupBy("block", "length", "task").agg(F.count("*").alias("n")), "piece-counts")
+    shifted = F.sum("n").over(W.partitionBy("block", "length").orderBy("task")) - F.col("n")
+    before = write_once(sizes.select("block", "length", "task", shifted.alias("before")), "piece-ranks")
     plans = _plans(sizes.groupBy("block", "length").agg(F.sum("n").alias("n")), window)
-    order = W.partitionBy("block", "length", "slot").orderBy("doc_id", "start", "ids_crc32")
-    ranked = dealt.withColumn("rank", F.row_number().over(order)).join(before, ["block", "length", "slot"])
-    ranked = ranked.withColumn("rank", F.col("rank") - 1 + F.col("before"))
+    ranked = pieces.join(before, ["block", "length", "task"]).withColumn("rank", F.col("nth") + F.col("before"))
     inside = F.col("rank") - F.col("first")
     return ranked.join(plans, ["block", "length"]).where("rank between first and last").select(
-        *(name for name in pieces.columns if name != "block"),
+        *(name for name in pieces.columns if name not in ("block", "nth", "task")),
         (F.col("window") + F.floor(inside / F.col("used"))).alias("sequence_id"),
         (F.col("offset") + F.pmod(inside, F.col("used")) * F.col("length")).alias("offset"),
     )

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stormline.llm import classifier, exact_dedup, licences, mixing, near_dedup, packing, personal_data, quality, repeats, warc
 
@@ -241,3 +242,36 @@ def test_co_training_separates_held_out_documents(spark):
     assert len(rows) == 121
     assert all(r.kept == (r.doc_id % 2 == 0) for r in rows if 60 <= r.doc_id < 120)
     assert {r.score for r in classifier.quality_scores(docs, labels.where("quality = 1")).collect()} == {1.0}
+
+
+def test_packing_in_order_follows_the_stored_files(spark, tmp_path):
+    """Documents of later files come in later sequences, and a rising source grows towards the end."""
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(5, 200))) for _ in range(600)]
+    docs = frame(spark, texts, sources=["a", "b", "c"])  # weights fall for a and rise for c
+    path = str(tmp_path / "mixed")
+    mixing.mix_documents(docs).write.option("maxRecordsPerFile", 150).parquet(path)
+    source = {i: "abc"[i % 3] for i in range(len(texts))}
+    packed = packing.pack_documents(spark.read.parquet(path), 256, in_order=True).orderBy("sequence_id", "offset").collect()
+    tenth = len(packed) // 10
+    share = [Counter(source[r.doc_id] for r in part)["c"] / tenth for part in (packed[:tenth], packed[-tenth:])]
+    assert share[1] > share[0]
+    ends = defaultdict(int)
+    for row in packed:
+        assert row.offset == ends[row.sequence_id]
+        ends[row.sequence_id] += row.length
+    assert max(ends.values()) <= 256 and sorted(ends) == list(range(len(ends)))
+
+
+def test_a_source_without_words_takes_no_part(spark):
+    rows = mixing.mixing_report(frame(spark, ["a b c d", None, "e f", " "], sources=["x", "empty"])).collect()
+    assert {r.doc_id: (r.size, r.taken > 0) for r in rows} == {0: (4, True), 1: (0, False), 2: (2, True), 3: (0, False)}
+    assert mixing.mix_documents(frame(spark, ["", None])).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    docs = frame(spark, ["a b c d e f g", "a b c d e f g", None]).withColumns({n: F.lit(n) for n in ("_row", "_sha", "_words", "file", "at", "doc")})
+    for operator in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates, mixing.mix_documents, quality.drop_low_quality):
+        result = operator(docs)
+        assert result.columns == docs.columns
+        assert all(r["_row"] == "_row" and r["file"] == "file" for r in result.collect())
