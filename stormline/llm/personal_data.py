@@ -3,7 +3,7 @@
 Patterns find e-mail and network addresses, payment cards and phone numbers.
 The field then labels every word that holds a digit or an @; other words
 count as observed and carry no label.  Neighbouring words are linked, and so
-is each word with the previous one that repeats it or ends the same way, however
+is each word with the first one that it repeats or that ends the same way, however
 far away.  Messages passed around these links make the labels of a document
 agree: the number that follows "+1 (017)" once is recognised where it stands
 alone.  A document in which no pattern matched is labelled too, from the
@@ -41,8 +41,9 @@ _DIGITS = re.compile(r"[^0-9]")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 _TRIM = ".,;:!?\"'"
 
-#: Rounds of messages; links reach this many steps.
-ROUNDS = 8
+#: Messages have settled when none changes by more than this; loops that never do stop after MOST_ROUNDS.
+SETTLED = 1e-3
+MOST_ROUNDS = 500
 #: Least probability at which the field adds a span.
 CONFIDENCE = 0.9
 
@@ -69,7 +70,7 @@ def luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all pattern matches, ordered by kind and start."""
     found = [(0, *span) for span in emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _DIGITS.sub("", m[0])
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -88,7 +89,7 @@ def shape(word: str) -> int:
 
 
 def _tokens(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int], ...]:
-    """Start, end, shape, pattern label, previous neighbour and previous similar word of every labelled word."""
+    """Start, end, shape, pattern label, previous neighbour and first similar word of every labelled word."""
     starts, ends, shapes, labels, chain, skip = [], [], [], [], [], []
     seen: dict[str, int] = {}
     by_start = sorted((start, end, kind) for kind, start, end in spans)
@@ -109,7 +110,7 @@ def _tokens(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int], ..
         digits = _DIGITS.sub("", word)
         key = digits[-7:] if len(digits) >= 7 else word
         skip.append(seen.get(key, -1))
-        seen[key] = i
+        seen.setdefault(key, i)
         starts.append(start)
         ends.append(end)
         shapes.append(shape(word))
@@ -165,12 +166,15 @@ def beliefs(local: np.ndarray, edges: list[tuple[int, int, np.ndarray]]) -> np.n
         link = np.concatenate((forward, forward.transpose(0, 2, 1)))
         back = np.concatenate((np.arange(len(a)) + len(a), np.arange(len(a))))
         messages = np.zeros((len(source), local.shape[1]))
-        for _ in range(ROUNDS):
+        for _ in range(MOST_ROUNDS):
             sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + link, axis=1)
             sent -= np.logaddexp.reduce(sent, axis=1, keepdims=True)
+            change = np.abs(sent - messages).max()
             messages = (messages + sent) / 2  # damped, so that loops settle
             total = local.copy()
             np.add.at(total, target, messages)
+            if change < SETTLED:
+                break
     return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
 
 
@@ -181,7 +185,7 @@ def added_spans(row: dict, unary: dict[int, np.ndarray], chain: np.ndarray, skip
         return []
     local = np.stack([unary[s] for s in row["shapes"]])
     known = np.flatnonzero(labels)
-    local[known] = -20.0
+    local[known] = -1e9  # however many repeats disagree
     local[known, labels[known]] = 0.0
     edges = [(j, i, chain) for i, j in enumerate(row["chain"]) if j >= 0] + [(j, i, skip) for i, j in enumerate(row["skip"]) if j >= 0]
     chance = beliefs(local, edges)
