@@ -2,10 +2,10 @@
 
 Near words are found by walking all words through a trie at once.  The trie is
 a table of edges, each from a node (the letters so far) to the next letter.
-A walk is a row (word, position, node, edits).  Level by level, the walks at
-nodes of one length are joined with the edges that leave those nodes; a walk
-without an edit may leave its word once, by another, an extra or a missing
-letter.  Walks that end at another word with one edit are the near words.
+A walk is a row (word, position, node, edits).  Level by level, all walks are
+joined with the edges that leave their nodes; a walk without an edit may leave
+its word once, by another, an extra or a missing letter.  Walks that end at
+another word with one edit are the near words.
 
 One edit leaves the first or the second half of a word as it is.  So there
 are two tries, one of words read backwards, and in each a walk starts where
@@ -74,21 +74,24 @@ def _readings(words: DataFrame) -> DataFrame:
 
 
 def trie_edges(readings: DataFrame) -> DataFrame:
-    """Edges (``backwards``, ``node``, ``letter``) with the ``depth`` of their node.
+    """Edges (``backwards``, ``node``, ``letter``) of the trie.
 
+    ``nearest`` and ``farthest`` say how many letters after the half of the
+    words behind an edge it lies.
     ``only`` is the word behind the edge when there is just one; a walk is
     then compared with the rest of that word at once.  ``next`` has a bit for
     every letter that can follow, which spares walks that would end there.  A word is needed from
     one letter before its half on, where its near words start to look for it.
     """
     depths = F.sequence(F.greatest(F.col("half") - 1, F.lit(0)), F.length("word") - 1)
-    steps = readings.select("backwards", "word", F.explode(depths).alias("depth"))
+    steps = readings.select("backwards", "word", "half", F.explode(depths).alias("depth"))
     node, letter = F.substring("word", F.lit(1), F.col("depth")), F.substring("word", F.col("depth") + 1, F.lit(1))
     after = _bit(F.substring("word", F.col("depth") + 2, F.lit(1)))
-    edges = steps.groupBy("backwards", "depth", node.alias("node"), letter.alias("letter")).agg(
-        F.min("word").alias("only"), F.max("word").alias("last"), F.bit_or(after).alias("next")
+    past = F.col("depth") - F.col("half")
+    edges = steps.groupBy("backwards", node.alias("node"), letter.alias("letter")).agg(
+        F.min("word").alias("only"), F.max("word").alias("last"), F.bit_or(after).alias("next"), F.min(past).alias("nearest"), F.max(past).alias("farthest")
     )
-    return edges.select("backwards", "depth", "node", "letter", "next", F.when(F.col("only") == F.col("last"), F.col("only")).alias("only"))
+    return edges.withColumn("only", F.when(F.col("only") == F.col("last"), F.col("only"))).drop("last")
 
 
 def _bit(letter: F.Column) -> F.Column:
@@ -122,7 +125,7 @@ def _advance(walks: DataFrame, edges: DataFrame) -> DataFrame:
         move(leaves, 0, F.lit(1)),  # an extra letter
         move(leaves & (F.col("letter") == letter(position + 1)), 2, F.lit(1)),  # a missing letter
     )
-    met = walks.join(edges.drop("depth"), ["backwards", "node"]).where((edits == 0) | stays)
+    met = walks.join(edges.drop("nearest", "farthest"), ["backwards", "node"]).where((edits == 0) | stays)
     moved = met.select("backwards", "word", F.concat("node", "letter").alias("node"), "only", F.explode(moves).alias("m"))
     return moved.where("m is not null").select("backwards", "word", "m.position", "node", "m.edits", "only")
 
@@ -130,18 +133,20 @@ def _advance(walks: DataFrame, edges: DataFrame) -> DataFrame:
 def _trie_pairs(words: DataFrame) -> DataFrame:
     """Ordered pairs of near words of up to LONGEST letters."""
     readings = write_once(_readings(words.where(F.length("word") <= LONGEST)), "spelling-readings")
-    # Sorted by depth, so that each level reads only its own part of the files.
-    edges = write_once(trie_edges(readings).sortWithinPartitions("depth"), "spelling-trie")
-    depths = edges.agg(F.min("depth"), F.max("depth")).first()
-    walks, ended = None, []
-    for depth in range(depths[0] or 0, (depths[1] or 0) + 1):
-        starts = readings.where(F.col("half") == depth).select(
-            "backwards", "word", F.col("half").alias("position"), F.substring("word", F.lit(1), F.col("half")).alias("node"), F.lit(0).alias("edits")
-        )
-        walks = starts if walks is None else walks.union(starts)
-        moved = write_once(_advance(walks, edges.where(F.col("depth") == depth)), "spelling-walks")
+    # Sorted, so that each level reads only its own part of the files.
+    edges = write_once(trie_edges(readings).sortWithinPartitions("nearest"), "spelling-trie")
+    half = F.col("half")
+    walks = readings.select("backwards", "word", half.alias("position"), F.substring("word", F.lit(1), half).alias("node"), F.lit(0).alias("edits"))
+    level, ended = 0, []
+    while not walks.isEmpty():
+        # The halves of near words differ by one letter at most.
+        reached = edges.where((F.col("nearest") <= level + 1) & (F.col("farthest") >= level - 1))
+        moved = write_once(_advance(walks, reached), "spelling-walks")
         walks = moved.where("only is null").drop("only")
         ended.append(moved.where("only is not null").select("backwards", "word", F.col("only").alias("near")))
+        level += 1
+    if not ended:
+        return words.select("word", F.col("word").alias("near")).limit(0)
 
     def read(column: str) -> F.Column:
         letters = F.substring(column, F.lit(1), F.length(column) - 1)
