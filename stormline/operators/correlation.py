@@ -1,7 +1,8 @@
 """Pearson correlations: pairwise-complete matrices, lead correlations and
 the cross-correlation function.
 
-Correlations come from the ``regr_sxx``, ``regr_syy`` and ``regr_sxy``
+Matrices come from moments that each task gathers for all pairs at once.
+Lead correlations come from the ``regr_sxx``, ``regr_syy`` and ``regr_sxy``
 aggregates, which skip a row when either side is NULL (pairwise-complete)
 and are numerically stable.  A correlation is NULL when either side is
 constant, which is told by its extremes: merging partial aggregates can leave
@@ -10,9 +11,12 @@ a tiny sum of squares that is not 0.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,37 +32,77 @@ def _corr(y: str, x: str) -> Column:
     return F.when(varied[0] & varied[1], corr)
 
 
+#: What is kept of a pair's readings: count, means, centred sums and extremes.
+MOMENTS = ["n", "mean_x", "mean_y", "xx", "yy", "xy", "low_x", "high_x", "low_y", "high_y"]
+
+
+def pair_moments(values: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """MOMENTS of every pair of columns over the rows where both are present (NaN is missing)."""
+    present = ~np.isnan(values)
+    shift = np.where(present, values, 0).sum(0) / np.maximum(present.sum(0), 1)
+    centred = np.where(present, values - shift, 0)
+    known = present.astype(float)
+    n, sums, squares, products = known.T @ known, centred.T @ known, (centred**2).T @ known, centred.T @ centred
+    mean = sums / np.maximum(n, 1)
+    spread = squares - sums * mean
+    low, high = np.empty_like(n), np.empty_like(n)
+    for other in range(values.shape[1]):
+        both = present & present[:, [other]]
+        low[:, other], high[:, other] = np.where(both, values, np.inf).min(0), np.where(both, values, -np.inf).max(0)
+    x, y = (first, second), (second, first)
+    cross = products[x] - sums[x] * mean[y]
+    return [n[x], shift[first] + mean[x], shift[second] + mean[y], spread[x], spread[y], cross, low[x], high[x], low[y], high[y]]
+
+
+def _moments(batches, keys: list[str], columns: list[str], first: np.ndarray, second: np.ndarray):
+    """One row per run of rows with equal keys."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows, bool)
+        changes[0] = True
+        for key in keys:
+            codes = batch[key].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            changes[1:] |= codes[1:] != codes[:-1]
+        starts = np.flatnonzero(changes)
+        values = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(float) for c in columns])
+        found = [pair_moments(part, first, second) for part in np.split(values, starts[1:])]
+        heads = batch.select(keys).take(pa.array(starts)) if keys else None
+        arrays = [pa.array([moments[i] for moments in found], pa.list_(pa.float64())) for i in range(len(MOMENTS))]
+        yield pa.RecordBatch.from_arrays([*(heads.columns if keys else []), *arrays], names=[*keys, *MOMENTS])
+
+
 def pairwise_stats(readings: DataFrame, pairs: list[tuple[str, str]], keys: list[str]) -> DataFrame:
     """Per group and pair ``(a, b)``: rows where both are present and Pearson r over them.
 
-    Each reading's values go into one array; exploding the pair numbers and
-    looking both sides up by position unpivots it into one row per pair whose
-    sides are both present.  This keeps the generated code small (hundreds of
-    aggregate columns in one wide row would not fit in it), the integer pair
-    key keeps the hash aggregation cheap, and partial aggregation keeps the
-    shuffle at one row per group and pair per task.
+    Tasks sort their rows by group and turn each run of them into the moments
+    of all pairs by a few matrix products.  Only these moments are shuffled.
+    They merge without loss of precision: the centred sums are moved to the
+    common mean before they are added up.
     """
+    ship_package(readings.sparkSession)
     columns = list(dict.fromkeys([c for pair in pairs for c in pair]))
-    first = F.array(*[F.lit(columns.index(a) + 1) for a, _ in pairs])
-    second = F.array(*[F.lit(columns.index(b) + 1) for _, b in pairs])
-    values = readings.select(*keys, F.array(*columns).alias("_v"))
-    long = values.select(*keys, "_v", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_p"))
-    long = long.select(
-        *keys,
-        "_p",
-        F.element_at("_v", F.element_at(first, F.col("_p") + 1)).alias("_x"),
-        F.element_at("_v", F.element_at(second, F.col("_p") + 1)).alias("_y"),
-    ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    stats = long.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("n_pairs"), _corr("_y", "_x").alias("corr"))
-    firsts = F.array(*[F.lit(a) for a, _ in pairs])
-    seconds = F.array(*[F.lit(b) for _, b in pairs])
-    return stats.select(
-        *keys,
-        F.element_at(firsts, F.col("_p") + 1).alias("_a"),
-        F.element_at(seconds, F.col("_p") + 1).alias("_b"),
-        "n_pairs",
-        "corr",
-    )
+    first, second = (np.array([columns.index(pair[side]) for pair in pairs]) for side in (0, 1))
+    rows = readings.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
+    key_types = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[: len(keys)]]
+    gather = partial(_moments, keys=keys, columns=columns, first=first, second=second)
+    sorted_rows = rows.sortWithinPartitions(*keys) if keys else rows
+    gathered = sorted_rows.mapInArrow(gather, ", ".join([*key_types, *(f"{m} array<double>" for m in MOMENTS)]))
+    parts = gathered.select(*keys, F.posexplode(F.arrays_zip(*MOMENTS)).alias("_p", "_m")).select(*keys, "_p", "_m.*").where("n > 0")
+    group = Window.partitionBy(*keys, "_p")
+    for side in "xy":
+        mean = F.sum(F.col("n") * F.col(f"mean_{side}")).over(group) / F.sum("n").over(group)
+        parts = parts.withColumn(f"off_{side}", F.col(f"mean_{side}") - mean)
+
+    def total(product: str) -> Column:
+        a, b = product
+        return F.sum(F.col(product) + F.col("n") * F.col(f"off_{a}") * F.col(f"off_{b}"))
+
+    varied = (F.max("high_x") > F.min("low_x")) & (F.max("high_y") > F.min("low_y"))
+    corr = F.try_divide(total("xy"), F.sqrt(total("xx")) * F.sqrt(total("yy")))
+    stats = parts.groupBy(*keys, "_p").agg(F.sum("n").cast("long").alias("n_pairs"), F.when(varied, corr).alias("corr"))
+    name = [F.get(F.array(*[F.lit(pair[side]) for pair in pairs]), F.col("_p")) for side in (0, 1)]
+    return stats.select(*keys, name[0].alias("_a"), name[1].alias("_b"), "n_pairs", "corr")
 
 
 def correlation_matrix(readings: DataFrame, columns: list[str] = MEASUREMENTS, keys: list[str] = (STATION,)) -> DataFrame:
