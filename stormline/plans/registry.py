@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stormline.plans import archive, daily, dashboard, explore, forecast, ingest, stats, streams
+from stormline.plans import archive, daily, dashboard, explore, extremes, forecast, ingest, stats, streams
 
 JOBS = {
     "daily_summary": daily.daily_summary,
@@ -15,6 +15,9 @@ JOBS = {
     "fetch_plan": daily.fetch_plan,
     "station_network_summary": daily.station_network_summary,
     "archive_in_time_order": explore.archive_in_time_order,
+    "rainfall_extremes": extremes.rainfall_extremes,
+    "winter_snow_record": extremes.winter_snow_record,
+    "screen_sensor_faults": extremes.screen_sensor_faults,
     "daily_features": daily.daily_features,
     "train_test_split": daily.train_test_split,
     "hourly_profile_report": explore.hourly_profile_report,
