@@ -1,10 +1,10 @@
 """WARC archives: write pages as records, cut into segments, and read them back whole.
 
-Archives are written with Spark's text writer, whose line separator is the
-blank line that ends a WARC record, so they land on any file system Spark can
-write to.  A payload longer than a segment continues in records that name the
-first one as their origin; reading groups them by origin, orders them by
-segment number, checks the total length and undoes the chunked transfer
+Every record is a gzip member of its own, so tools can seek to one record.
+Archives are written with Spark's text writer, so they land on any file system
+Spark can write to.  A payload longer than a segment continues in records that
+name the first one as their origin; reading groups them by origin, orders them
+by segment number, checks the total length and undoes the chunked transfer
 framing.
 """
 
@@ -14,7 +14,10 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,9 @@ from stormline.session import ship_package, work_dir
 END = b"\r\n"
 BLANK = b"\r\n\r\n"
 GZIP = b"\x1f\x8b"
-SEGMENT = 1 << 20
-CHUNK = 1 << 16
+#: Bytes of a record's block beyond which a payload continues in another record.
+SEGMENT = 1 << 14
+CHUNK = 1 << 12
 DATE = "2000-01-01T00:00:00Z"
 _LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)")
 
@@ -86,6 +90,29 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
     return records
 
 
+def gzip_member(record: bytes) -> bytes:
+    """The record as gzip data that ends with a zero byte.
+
+    The data end with the record's length, low byte first, so only a record of
+    16 MiB or more needs an empty member after it.
+    """
+    member = gzip.compress(record + BLANK, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
+def gzip_members(content: bytes, step: int = 1 << 16) -> Iterator[bytes]:
+    """Decompress one member after the other."""
+    at, view = 0, memoryview(content)
+    while at < len(view):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError("the archive ends within a record")
+            parts.append(member.decompress(view[at : at + step]))
+            at += min(step, len(view) - at) - len(member.unused_data)
+        yield b"".join(parts)
+
+
 def _digests(batches):
     for batch in batches:
         payloads = [(html or "").encode("utf-8", "replace") for html in batch["html"].to_pylist()]
@@ -100,7 +127,7 @@ def _records(batches, segment: int):
         for start in range(0, whole.num_rows, 200):
             rows = whole.slice(start, 200).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r for row in rows for r in page_records(**row, segment=segment)], pa.binary())], names=["record"]
+                [pa.array([gzip_member(r)[:-1] for row in rows for r in page_records(**row, segment=segment)], pa.binary())], names=["record"]
             )
 
 
@@ -125,23 +152,20 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segm
     )
     named = found.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", F.coalesce("response_id", "page_id").alias("response_id"))
     records = named.mapInArrow(partial(_records, segment=segment), "record binary")
-    # Bytes pass through the text writer unchanged.
-    records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", BLANK.decode()).option(
-        "maxRecordsPerFile", records_per_file
-    ).text(path, compression="gzip")
+    # Bytes pass through the text writer unchanged, and its separator gives back each member's last byte.
+    records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def parse_records(archive: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of an archive."""
-    found, at = [], 0
+def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of every record of uncompressed archive data."""
+    at = 0
     while at < len(archive):
         end = archive.index(BLANK, at)
         lines = archive[at:end].decode("utf-8", "replace").split("\r\n")
         headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
         start, length = end + 4, int(headers["content-length"])
-        found.append((headers, archive[start : start + length]))
+        yield headers, archive[start : start + length]
         at = start + length + 4
-    return found
 
 
 _FIELDS = {
@@ -158,9 +182,9 @@ def _parse(batches):
     for batch in batches:
         for i in range(batch.num_rows):
             content = batch["content"][i].as_py()
-            records = parse_records(gzip.decompress(content) if content[:2] == GZIP else content)
-            for start in range(0, len(records), 200):
-                part = records[start : start + 200]
+            members = gzip_members(content) if content[:2] == GZIP else [content]
+            records = (record for member in members for record in parse_records(member))
+            while part := list(islice(records, 200)):
                 columns = [pa.array([h.get(name) for h, _ in part], pa.string()) for name in _FIELDS.values()]
                 for name in ("warc-segment-number", "warc-segment-total-length"):
                     columns.append(pa.array([int(h[name]) if name in h else None for h, _ in part], pa.int64()))
@@ -197,7 +221,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Responses and revisits of all archives under ``path``, with segments joined and framing removed.
 
     Each file is read as one value, so archives should stay well below the 2 GB
-    that Spark allows for one.  A payload must fit into a task's memory.  A
+    that Spark allows for one; its records are decompressed one by one.  A
+    payload must fit into a task's memory.  A
     record whose segments are missing, or whose payload doesn't match its
     digest, raises an error.
     """

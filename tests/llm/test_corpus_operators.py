@@ -4,6 +4,7 @@ All texts are made up for the tests: random words, planted copies, and
 invented addresses and numbers.
 """
 
+import gzip
 import hashlib
 import os
 import random
@@ -232,6 +233,31 @@ def test_archives_round_trip(spark, tmp_path):
     assert payloads == {"same": 1, "": 1, "long\r\n\r\n" * 900: 2, "ü": 1}
 
 
+def test_each_record_is_a_gzip_member_and_long_pages_are_cut(spark, tmp_path):
+    rng = random.Random(4)
+    pages = [(i, "u", "".join(rng.choices("abc <>\n", k=size))) for i, size in enumerate([0, 10, 16_000, 40_000, 200_000])]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    content = b"".join(p.read_bytes() for p in (tmp_path / "w").glob("part-*"))
+    records = [list(warc.parse_records(member)) for member in warc.gzip_members(content, step=1000)]
+    assert {len(r) for r in records} == {1}
+    assert Counter(h["warc-type"] for ((h, _),) in records) == {"response": 5, "continuation": 2 + 12}
+    assert b"".join(warc.gzip_members(content)) == gzip.decompress(content)
+    read = {bytes(r.payload).decode() for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
+    assert read == {html for _, _, html in pages}
+
+
+def test_a_record_of_any_length_ends_with_a_zero_byte():
+    for size in (0, 1000, (1 << 24) - 4, 1 << 24):
+        member = warc.gzip_member(bytes(size))
+        assert member[-1] == 0 and b"".join(warc.gzip_members(member)) == bytes(size) + b"\r\n\r\n"
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
+
+
 def test_co_training_separates_held_out_documents(spark):
     rng = random.Random(2)
     good = [" ".join(rng.choice(["the", "of", "house", "tree", f"w{rng.randrange(99)}"]) for _ in range(80)) for _ in range(60)]
