@@ -182,14 +182,42 @@ def test_best_filling_is_the_best_sum(seed):
     assert sum(length * n for length, n in choice.items()) == max(s for s in sums if s <= 50)
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+def repeated_words(texts):
+    """Places of all words in stretches of 50 that occur twice, by brute force."""
     words = [(t or "").lower().split() for t in texts]
     seen = Counter(tuple(w[i : i + 50]) for w in words for i in range(len(w) - 49))
-    want = {(d, i + k) for d, w in enumerate(words) for i in range(len(w) - 49) if seen[tuple(w[i : i + 50])] > 1 for k in range(50)}
+    return {(d, i + k) for d, w in enumerate(words) for i in range(len(w) - 49) if seen[tuple(w[i : i + 50])] > 1 for k in range(50)}
+
+
+def test_repeated_passages_equal_brute_force(spark, texts):
+    rows = repeats.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, i) for r in rows for i in range(r.first_word, r.end_word)} == repeated_words(texts)
+
+
+def test_passages_whose_core_stands_in_many_other_texts_are_found(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(9000)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(12):
+        passage = words(52)
+        texts += [" ".join(words(9) + passage + words(9)) for _ in range(2)]
+        texts += [" ".join(words(9) + passage[5:] + words(9)) for _ in range(40)]
+    want = repeated_words(texts)
+    assert len({d for d, _ in want}) >= 24
     rows = repeats.repeated_passages(frame(spark, texts)).collect()
     assert {(r.doc_id, i) for r in rows for i in range(r.first_word, r.end_word)} == want
 
 
+def test_repeated_passages_of_rows_without_identifier_of_their_own(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, passage), (7, f"start {passage}"), (7, f"three more words {passage}"), (7, "short")]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {(None, 0, 60), (7, 1, 61), (7, 3, 63)}
+
+
 def test_licence_notices(spark):
     docs = ["Some text.\nReleased under the MIT license!\nMore text.", "All rights are wrong.", None, "Licensed under\nthe Apache License, Version 2.0.", ""]
     found = {(r.doc_id, r.licence) for r in licences.licence_notices(frame(spark, docs)).collect()}
