@@ -298,6 +298,34 @@ def test_co_training_separates_held_out_documents(spark):
     assert {r.score for r in classifier.quality_scores(docs, labels.where("quality = 1")).collect()} == {1.0}
 
 
+def test_co_training_learns_from_every_unlabelled_document(spark):
+    """Spark's sums over all rows give the fit that one array of all rows gives."""
+    rng = np.random.default_rng(3)
+    truth = rng.integers(0, 2, 900)
+    views = [np.float32(truth[:, None] * 2.0 - 1 + rng.normal(size=(900, k))) for k in (3, 2)]
+    pool = spark.createDataFrame([(a.tobytes(), b.tobytes()) for a, b in zip(views[0][60:], views[1][60:])], "content binary, metadata binary")
+    labelled, y = [v[:60].astype(float) for v in views], truth[:60].astype(float)
+    got = classifier.co_train(labelled, y, pool.repartition(5), rounds=1, sure=0.9)
+
+    first = [classifier.fit_logistic(x, y) for x in labelled]
+    for view, x in enumerate(views):
+        odds = classifier.log_odds(views[1 - view][60:].astype(float), first[1 - view])
+
+        def slopes(models, x=x, odds=odds, view=view):
+            total = classifier.slopes(labelled[view], y, models[0])
+            for label, given in ((0, odds <= -np.log(9)), (1, odds >= np.log(9))):
+                part = classifier.slopes(x[60:][given].astype(float), label, models[0])
+                total = [t + p * (y == label).sum() / given.sum() for t, p in zip(total, part)]
+            return [total]
+
+        assert np.allclose(got[view], classifier.newton([x.shape[1] + 1], slopes)[0], atol=1e-3)
+
+
+def test_an_empty_table_has_no_scores(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int")
+    assert classifier.quality_scores(frame(spark, ["x"]).where("doc_id < 0"), labels).count() == 0
+
+
 def test_packing_in_order_follows_the_stored_files(spark, tmp_path):
     """Documents of later files come in later sequences, and a rising source grows towards the end."""
     rng = random.Random(9)
