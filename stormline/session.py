@@ -33,6 +33,22 @@ def build_session(master: str | None = None, app_name: str = "stormline", **conf
     return builder.getOrCreate()
 
 
+def row_by_row(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that reads one row of a Parquet file at a time.
+
+    Spark decodes thousands of rows together.  Where a row holds years of
+    values, that many don't fit in a task's memory.  Tables read by both
+    sessions can be joined.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1)
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a fresh local folder when unset and everything runs in one process."""
     root = spark.conf.get("spark.checkpoint.dir", None)

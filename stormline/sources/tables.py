@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import nan_to_null
 from stormline.schema import ARCHIVE_SCHEMA, DAILY_SCHEMA, MEASUREMENTS, STATION, TABLE_SCHEMAS, TIME
-from stormline.session import stored_once
+from stormline.session import row_by_row, stored_once
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,7 +20,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema."""
+    """Read one of the known tables with its declared schema; landed responses, whose rows are long, one by one."""
+    if name == "payloads":
+        spark = row_by_row(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
