@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.schema import PAYLOADS_SCHEMA
+from stormline.session import row_by_row
 from stormline.sources.loads import loaded_rows, merge_responses
 from stormline.sources.payloads import check_payloads
 from stormline.streaming.common import read_stream, run_until_caught_up
@@ -46,7 +47,7 @@ def start_payload_stream(
 
     ``run_dir`` keeps the stream's progress and its quarantine.
     """
-    stream = read_stream(spark, source, PAYLOADS_SCHEMA, max_files_per_trigger)
+    stream = read_stream(row_by_row(spark), source, PAYLOADS_SCHEMA, max_files_per_trigger)
     return (
         stream.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
         .foreachBatch(payload_batch_writer(table, run_dir, load))
