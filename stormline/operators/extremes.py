@@ -10,6 +10,7 @@ from stormline.schema import STATION, TIME
 #: WMO weather codes of falling snow: slight to heavy, grains, and showers.
 SNOW_CODES = [71, 73, 75, 77, 85, 86]
 THREE_HOURS = 3 * 3600 * 1_000_000
+WEEK = 7 * 24 * 3600 * 1_000_000
 
 
 def rainfall_extremes(readings: DataFrame, spans=(1, 6, 24, 72)) -> DataFrame:
@@ -63,12 +64,20 @@ def sensor_faults(readings: DataFrame, limit: float = 15.0) -> DataFrame:
     """Temperatures more than ``limit`` degrees away from the median of the three hours before and after.
 
     Distinct temperatures of a time are judged separately, and only where at
-    least three lie in that span.
+    least three lie in that span.  Every week of a station is judged on its
+    own, with the readings of the three hours around it, so that a station with
+    very many readings spreads over tasks.
     """
     known = readings.where("temperature_2m is not null").select(STATION, TIME, "temperature_2m").dropDuplicates()
-    span = Window.partitionBy(STATION).orderBy("_at").rangeBetween(-THREE_HOURS, THREE_HOURS)
-    at = F.unix_micros(F.col(TIME).cast("timestamp"))
-    near = known.withColumn("_at", at).withColumn("_near", F.array_sort(F.collect_list("temperature_2m").over(span)))
+    span = Window.partitionBy(STATION, "_week").orderBy("_at").rangeBetween(-THREE_HOURS, THREE_HOURS)
+
+    def week(shift: int):
+        return F.floor((F.col("_at") + shift) / WEEK)
+
+    timed = known.withColumn("_at", F.unix_micros(F.col(TIME).cast("timestamp")))
+    weeks = F.array_distinct(F.array(week(0), week(-THREE_HOURS), week(THREE_HOURS)))
+    near = timed.withColumn("_week", F.explode(weeks)).withColumn("_near", F.array_sort(F.collect_list("temperature_2m").over(span)))
+    near = near.where(F.col("_week") == week(0))
     size = F.size("_near")
     middle = [F.get("_near", F.floor((size - odd) / 2).cast("int")) for odd in (0, 1)]
     judged = near.where(size >= 3).select(STATION, TIME, "temperature_2m", ((middle[0] + middle[1]) / 2).alias("expected"))

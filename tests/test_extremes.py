@@ -25,3 +25,24 @@ def test_extremes_by_hand(spark):
     stations = spark.createDataFrame([("S", "Ville"), ("T", None)], "station_id string, commune string")
     snow = extremes.winter_snow(readings, stations).collect()
     assert [tuple(r) for r in snow] == [("Ville", 2022, 2, 2, dt.date(2022, 12, 31), dt.date(2023, 1, 1), 2)]
+
+
+def _hourly(spark, n):
+    """Made-up hourly readings of one station; the first hour of a week reports an impossible temperature."""
+    hour = F.col("id").cast("int")
+    return spark.range(n).select(
+        F.lit("S").alias("station_id"),
+        (F.lit("2023-01-04 21:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour)).alias("date"),
+        F.when((hour - 3) % 168 == 0, 50.0).otherwise(10.0).alias("temperature_2m"),
+    )
+
+
+def test_one_station_is_screened_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = extremes.sensor_faults(_hourly(spark, 168 * 20)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.date for r in found) == [dt.datetime(2023, 1, 5) + dt.timedelta(weeks=i) for i in range(20)]
+    assert {(r.temperature_2m, r.expected) for r in found} == {(50.0, 10.0)}
+    assert len({r.task for r in found}) > 1
