@@ -35,10 +35,13 @@ def readings(archive: DataFrame) -> DataFrame:
     """Distinct dated readings with NaN turned into NULL.
 
     This is the input of every analysis: an undated row has no place in a
-    series, a repeated row must count once, and NaN means missing.
+    series, a repeated row must count once, and NaN means missing.  Rows are
+    first dealt by station and day.  Few are repeated, so looking for repeats
+    before that would fill a task's memory and save little, and daily figures
+    shrink to one row a day where the readings lie.
     """
     cleaned = nan_to_null(archive, MEASUREMENTS).where(F.col(TIME).isNotNull())
-    return cleaned.dropDuplicates()
+    return cleaned.withColumn("_day", F.to_date(TIME)).repartition(STATION, "_day").dropDuplicates().drop("_day")
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stormline.operators import extremes
+from stormline.sources.tables import readings as distinct_readings
 
 
 def _readings(spark, rows):
@@ -46,3 +47,17 @@ def test_one_station_is_screened_by_several_tasks(spark):
     assert sorted(r.date for r in found) == [dt.datetime(2023, 1, 5) + dt.timedelta(weeks=i) for i in range(20)]
     assert {(r.temperature_2m, r.expected) for r in found} == {(50.0, 10.0)}
     assert len({r.task for r in found}) > 1
+
+
+def test_readings_of_a_day_lie_together(spark):
+    measured = ["apparent_temperature", "weather_code", "wind_speed_10m", "rain", "precipitation", "relative_humidity_2m"]
+    measured += ["cloud_cover", "surface_pressure", "dew_point_2m", "shortwave_radiation"]
+    archive = _hourly(spark, 24 * 30).withColumns({m: F.lit(1.0) for m in measured})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = distinct_readings(archive.union(archive)).select(F.to_date("date").alias("day"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(placed) == 24 * 30
+    assert len({(r.day, r.task) for r in placed}) == len({r.day for r in placed})
+    assert len({r.task for r in placed}) > 1
