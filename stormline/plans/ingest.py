@@ -72,7 +72,7 @@ def dropped_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings that gain measurements from landed responses, after filling."""
     landed = ingest.landed_values(read_table(spark, tables_dir, "payloads"))
-    filled = ingest.fill_missing(read_readings(spark, tables_dir), landed).where(F.size("filled") > 0)
+    filled = ingest.fill_missing(ingest.lacks_values(read_readings(spark, tables_dir)), landed).where(F.size("filled") > 0)
     return filled.select(*ARCHIVE_COLUMNS, "filled")
 
 
