@@ -19,9 +19,18 @@ def rainfall_extremes(readings: DataFrame, spans=(1, 6, 24, 72)) -> DataFrame:
     An hour's amount is the mean of its readings, since each states the rain
     of an hour; hours without one add nothing.  A span counts in the year of
     its last hour, which must have an amount.
+
+    The amounts of a day travel in one row.  They unfold to hours only in the
+    tasks that add them up, so adaptive execution, which goes by what is sent,
+    must not merge these tasks: their number is given.
     """
-    hour = (F.datediff(F.to_date(TIME), F.lit("1970-01-01")) * 24 + F.hour(TIME)).cast("long")
-    hours = readings.where("rain is not null").groupBy(STATION, hour.alias("hour")).agg(F.avg("rain").alias("amount"), F.year(F.min(TIME)).alias("year"))
+    amounts = [F.avg(F.when(F.hour(TIME) == h, F.col("rain"))).alias(f"_{h}") for h in range(24)]
+    days = readings.where("rain is not null").groupBy(STATION, F.to_date(TIME).alias("day")).agg(*amounts)
+    spark = readings.sparkSession
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    by_hour = F.posexplode(F.array(*[f"_{h}" for h in range(24)])).alias("of_day", "amount")
+    hour = (F.datediff("day", F.lit("1970-01-01")) * 24 + F.col("of_day")).cast("long")
+    hours = days.repartition(width, STATION).select(STATION, "day", by_hour).where("amount is not null").select(STATION, F.year("day").alias("year"), hour.alias("hour"), "amount")
     order = Window.partitionBy(STATION).orderBy("hour")
     totals = hours.select(
         STATION, "year", "hour", *[F.round(F.sum("amount").over(order.rangeBetween(1 - n, 0)), 2).alias(f"within_{n}") for n in spans]
