@@ -143,19 +143,24 @@ def lower_triangle(readings: DataFrame, columns: list[str], keys: list[str] = (S
 
 
 def lead_correlation(
-    readings: DataFrame, target: str = "temperature_2m", leads=(1, 24), columns: list[str] = MEASUREMENTS
+    readings: DataFrame, target: str = "temperature_2m", leads=(1, 24), columns: list[str] = MEASUREMENTS, block: int = 4096
 ) -> DataFrame:
     """Pearson r of each column ``k`` rows later against ``target`` now, per station and ``k``.
 
     ``k`` counts rows in time order (ties broken by the measurements), so
-    gaps in time are ignored.
+    gaps in time are ignored.  Numbered rows are cut into blocks, and the last
+    rows of a block also precede the next one.  So every pair of rows meets in
+    one block, and hardly any reading is sent twice.
     """
-    numbered = number_rows(readings, reading_order(MEASUREMENTS))
-    now = numbered.select(STATION, "t", F.col(target).alias("_y"))
-    later = numbered.select(STATION, "t", *columns).withColumn(
-        "lead_rows", F.explode(F.array(*[F.lit(k) for k in leads]))
-    ).withColumn("t", F.col("t") - F.col("lead_rows"))
-    pairs = now.join(later, [STATION, "t"]).select(STATION, "lead_rows", "_y", F.array(*columns).alias("_v"))
+    block = max(block, *leads)
+    numbered = number_rows(readings, reading_order(MEASUREMENTS)).select(STATION, "t", F.col(target).alias("_y"), F.array(*columns).alias("_v"))
+    own = F.floor((F.col("t") - 1) / block)
+    needed_next = (F.col("t") - 1) % block >= block - max(leads)
+    blocks = numbered.withColumn("_block", F.explode(F.when(needed_next, F.array(own, own + 1)).otherwise(F.array(own))))
+    order = Window.partitionBy(STATION, "_block").orderBy("t")
+    before = F.array(*[F.struct(F.lit(k).alias("lead_rows"), F.lag("_y", k).over(order).alias("_y")) for k in leads])
+    pairs = blocks.select(STATION, "_v", before.alias("_before"), (F.col("_block") == own).alias("_own")).where("_own")
+    pairs = pairs.select(STATION, "_v", F.inline("_before")).where("_y is not null")
     # Unpivot the measurements by position and aggregate per (station, lead, column).
     long = pairs.select(
         STATION, "lead_rows", "_y", "_v", F.explode(F.sequence(F.lit(1), F.lit(len(columns)))).alias("_c")
