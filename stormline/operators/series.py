@@ -4,9 +4,9 @@ A window partitioned by station alone would sort a whole station's history
 in one task, and one station may hold a large share of the archive.  Here
 rows are numbered within ``(station, day)`` windows, days are counted, and a
 running sum over the (small) per-day counts gives each day its offset.  Row
-``t`` of a station is then ``offset(day) + rank within day``, and pairs of
-rows ``k`` apart meet through an equi-join on ``(station, t)``, which hashes
-evenly whatever the station sizes.
+``t`` of a station is then ``offset(day) + rank within day``, and rows ``k``
+apart meet in blocks of consecutive numbers, which hash evenly whatever the
+station sizes.
 """
 
 from __future__ import annotations
