@@ -9,7 +9,9 @@ lengths last.  Pieces then find their window by their rank within their
 length, which each task counts for its own pieces, so that no tokens move.
 
 Where the order of documents matters, as after mixing for a curriculum, each
-stored file is packed by itself and the files follow each other.
+stored file is packed by itself and the files follow each other.  A task then
+places the pieces of a few million tokens at a time as soon as it has them,
+and only the number of sequences before them is added later.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,40 +68,59 @@ def token_ids(text: str | None, encoder) -> np.ndarray:
     return np.concatenate([*parts, np.array([END_OF_DOCUMENT], np.uint32)])
 
 
-def _cut(batches, vocabulary: str | None, window: int, with_ids: bool):
+def _tokenised(batches: Iterable[pa.RecordBatch], vocabulary: str | None, *others: str) -> Iterator[tuple]:
+    """Every document's identifier and token ids, and its values of the ``others``."""
     encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    seen: Counter[tuple[str, int]] = Counter()
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
-            rows: list[tuple] = []
-            for doc_id, text, block in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "block")), strict=True):
-                ids = token_ids(text, encoder)
-                for start in range(0, len(ids), window):
-                    piece = ids[start : start + window]
-                    key = (block, len(piece))
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), seen[key], block, piece))
-                    seen[key] += 1
-            columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(6)]
-            columns.append(pa.array([row[6] for row in rows], pa.string()))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "nth", "block"]
-            if with_ids:
-                offsets = np.cumsum([0, *(len(row[7]) for row in rows)]).astype(np.int32)
-                values = np.concatenate([row[7] for row in rows]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            for doc_id, text, *values in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", *others)), strict=True):
+                yield doc_id, token_ids(text, encoder), *values
+
+
+def _pieces(doc_id: int | None, ids: np.ndarray, window: int) -> Iterator[tuple]:
+    """A document's tokens cut at multiples of the window: the columns of ``PIECE``, then the ids."""
+    for start in range(0, len(ids), window):
+        piece = ids[start : start + window]
+        yield doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), piece
+
+
+PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+
+
+def _batch(pieces: Sequence[tuple], with_ids: bool, **others: list) -> pa.RecordBatch:
+    columns = {name: pa.array([piece[i] for piece in pieces], pa.int64()) for i, name in enumerate(PIECE)}
+    columns |= {name: pa.array(values) for name, values in others.items()}
+    if with_ids:
+        offsets = np.cumsum([0, *(len(piece[-1]) for piece in pieces)]).astype(np.int32)
+        values = np.concatenate([piece[-1] for piece in pieces]).astype(np.int32)
+        columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _schema(with_ids: bool, *others: str) -> str:
+    return ", ".join([*(f"{name} long" for name in PIECE), *others, *["ids array<int>"] * with_ids])
+
+
+def _cut(batches, vocabulary: str | None, window: int, with_ids: bool):
+    seen: Counter[int] = Counter()
+    for documents in batched(_tokenised(batches, vocabulary), 500):
+        pieces, nth = [], []
+        for piece in chain.from_iterable(_pieces(*document, window) for document in documents):
+            pieces.append(piece)
+            nth.append(seen[piece[2]])
+            seen[piece[2]] += 1
+        yield _batch(pieces, with_ids, nth=nth)
 
 
 def token_pieces(docs: DataFrame, window: int, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
-    """The tokens of every document of a ``block``, cut at multiples of the window; a null text has only the end mark.
+    """The tokens of every document, cut at multiples of the window; a null text has only the end mark.
 
-    ``nth`` counts the pieces of one length and block within their ``task``.
+    ``nth`` counts the pieces of one length within their ``task``.
     """
     ship_package(docs.sparkSession)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, nth long, block string" + ", ids array<int>" * with_ids
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "block").mapInArrow(
-        partial(_cut, vocabulary=vocabulary, window=window, with_ids=with_ids), schema
+    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        partial(_cut, vocabulary=vocabulary, window=window, with_ids=with_ids), _schema(with_ids, "nth long")
     )
     return pieces.withColumn("task", F.spark_partition_id())
 
@@ -163,45 +185,89 @@ def plan_windows(counts: dict[int, int], window: int) -> list[tuple[int, int, in
     return plan
 
 
-def _plans(counts: DataFrame, window: int) -> DataFrame:
-    """The plan of every block, with its windows numbered after those of the blocks before."""
+def _plan(counts: DataFrame, window: int) -> DataFrame:
+    """The plan for a table of lengths and their numbers, which has at most ``window`` rows."""
 
     def plan(table: pa.Table) -> pa.Table:
         found = plan_windows(dict(zip(table["length"].to_pylist(), table["n"].to_pylist(), strict=True)), window)
         names = ["length", "first", "last", "used", "window", "offset"]
-        columns = {name: pa.array([row[i] for row in found], pa.int64()) for i, name in enumerate(names)}
-        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(found), pa.string()), **columns})
+        return pa.table({name: pa.array([row[i] for row in found], pa.int64()) for i, name in enumerate(names)})
 
-    schema = "block string, length long, first long, last long, used long, window long, offset long"
-    width = 4 * counts.sparkSession.sparkContext.defaultParallelism  # small tables, but every plan takes a while
-    plans = write_once(counts.repartition(width, "block").groupBy("block").applyInArrow(plan, schema), "packing-plans")
-    windows = plans.groupBy("block").agg(F.max(F.expr("window + (last - first + 1) div used")).alias("windows"))
-    before = windows.select("block", (F.sum("windows").over(W.orderBy("block")) - F.col("windows")).alias("before"))
-    return write_once(plans.join(before, "block").withColumn("window", F.col("window") + F.col("before")).drop("before"), "packing-plans")
+    schema = "length long, first long, last long, used long, window long, offset long"
+    return write_once(counts.groupBy().applyInArrow(plan, schema), "packing-plan")
 
 
 def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces.
 
     A piece's rank within its length is its number in its task, shifted by the
-    tasks before.  Shifts and plans are stored first: Spark sends them to all
-    tasks while they are small, and joins by block and length beyond that.
-    The plan has a few rows for each of at most ``window`` lengths of a block.
+    tasks before.  Shifts and the plan are stored first: Spark sends them to all
+    tasks while they are small, and joins by length beyond that.
+    The plan has a few rows for each of at most ``window`` lengths.
     """
     ship_package(pieces.sparkSession)
-    sizes = write_once(pieces.groupBy("block", "length", "task").agg(F.count("*").alias("n")), "piece-counts")
-    shifted = F.sum("n").over(W.partitionBy("block", "length").orderBy("task")) - F.col("n")
-    before = write_once(sizes.select("block", "length", "task", shifted.alias("before")), "piece-ranks")
-    plans = _plans(sizes.groupBy("block", "length").agg(F.sum("n").alias("n")), window)
-    ranked = pieces.join(before, ["block", "length", "task"]).withColumn("rank", F.col("nth") + F.col("before"))
+    sizes = write_once(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
+    shifted = F.sum("n").over(W.partitionBy("length").orderBy("task")) - F.col("n")
+    before = write_once(sizes.select("length", "task", shifted.alias("before")), "piece-ranks")
+    plan = _plan(sizes.groupBy("length").agg(F.sum("n").alias("n")), window)
+    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("nth") + F.col("before"))
     inside = F.col("rank") - F.col("first")
-    return ranked.join(plans, ["block", "length"]).where("rank between first and last").select(
-        *(name for name in pieces.columns if name not in ("block", "nth", "task")),
+    return ranked.join(plan, "length").where("rank between first and last").select(
+        *(name for name in pieces.columns if name not in ("nth", "task")),
         (F.col("window") + F.floor(inside / F.col("used"))).alias("sequence_id"),
         (F.col("offset") + F.pmod(inside, F.col("used")) * F.col("length")).alias("offset"),
     )
 
 
+def _placed(pieces: list[tuple], window: int, with_ids: bool, **stretch) -> Iterator[pa.RecordBatch]:
+    """The pieces of one stretch with their places in its own sequences, numbered from 0."""
+    places = defaultdict(list)
+    for length, first, last, used, opened, offset in plan_windows(Counter(piece[2] for piece in pieces), window):
+        places[length] += [(opened + i // used, offset + i % used * length) for i in range(last - first + 1)]
+    following = {length: iter(found) for length, found in places.items()}
+    for part in batched(pieces, 500):
+        nth, offset = zip(*(next(following[piece[2]]) for piece in part), strict=True)
+        yield _batch(part, with_ids, nth=nth, offset=offset, **{name: [value] * len(part) for name, value in stretch.items()})
+
+
+def _fill(batches, vocabulary: str | None, window: int, with_ids: bool, room: int):
+    held: list[tuple] = []
+    size = stretch = 0
+    file = at = None
+    for doc_id, ids, its_file, its_at in _tokenised(batches, vocabulary, "file", "at"):
+        if held and (its_file != file or size >= room):
+            yield from _placed(held, window, with_ids, file=file, at=at, stretch=stretch)
+            held, size, stretch = [], 0, stretch + 1
+        if not held:
+            file, at = its_file, its_at
+        held += _pieces(doc_id, ids, window)
+        size += len(ids) + 32  # a piece takes memory of its own, however short
+    if held:
+        yield from _placed(held, window, with_ids, file=file, at=at, stretch=stretch)
+
+
+def pack_in_order(docs: DataFrame, window: int, vocabulary: str | None = None, with_ids: bool = False, room: int = 1 << 22) -> DataFrame:
+    """Pack documents read from Parquet files so that sequences follow the files and the rows in them.
+
+    The documents of a file are packed in stretches of about ``room`` tokens,
+    each by the task that reads it.  So tokens are stored once and never
+    shuffled; the table of stretches, which numbers their sequences, is small.
+    """
+    ship_package(docs.sparkSession)
+    place = docs.metadataColumn("_metadata")
+    read = docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"), place["file_name"].alias("file"), place["row_index"].alias("at")
+    )
+    schema = _schema(with_ids, "nth long", "offset long", "file string", "at long", "stretch long")
+    filled = read.mapInArrow(partial(_fill, vocabulary=vocabulary, window=window, with_ids=with_ids, room=room), schema)
+    pieces = write_once(filled.withColumn("task", F.spark_partition_id()), "placed-pieces")
+    stretches = pieces.groupBy("file", "at", "task", "stretch").agg((F.max("nth") + 1).alias("sequences"))
+    before = F.sum("sequences").over(W.orderBy("file", "at", "task", "stretch")) - F.col("sequences")
+    numbered = write_once(stretches.select("task", "stretch", before.alias("before")), "packed-stretches")
+    ids = ["ids"] * with_ids
+    return pieces.join(numbered, ["task", "stretch"]).select(*PIECE, *ids, (F.col("before") + F.col("nth")).alias("sequence_id"), "offset")
+
+
 def pack_documents(
     docs: DataFrame, window: int = 2048, vocabulary: str | None = None, with_ids: bool = False, in_order: bool = False
 ) -> DataFrame:
@@ -217,11 +283,11 @@ def pack_documents(
 
     With ``in_order``, documents read from Parquet files keep their order from
     file to file, so that sequences follow a curriculum; only inside a file
-    are pieces moved to fill sequences.
+    are pieces moved to fill sequences (:func:`pack_in_order`).
     """
-    block = docs.metadataColumn("_metadata")["file_name"] if in_order else F.lit("all")
-    pieces = token_pieces(docs.select("doc_id", "text", block.alias("block")), window, vocabulary, with_ids)
-    return pack_pieces(write_once(pieces, "token-pieces"), window)
+    if in_order:
+        return pack_in_order(docs, window, vocabulary, with_ids)
+    return pack_pieces(write_once(token_pieces(docs, window, vocabulary, with_ids), "token-pieces"), window)
 
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -345,6 +345,31 @@ def test_packing_in_order_follows_the_stored_files(spark, tmp_path):
     assert max(ends.values()) <= 256 and sorted(ends) == list(range(len(ends)))
 
 
+def test_packing_in_order_moves_no_tokens(spark, tmp_path):
+    """Long files are packed in stretches that follow each other, and no plan shuffles the ids."""
+    rng = random.Random(4)
+    texts = [None, *(" ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(5, 200))) for _ in range(400))]
+    path = str(tmp_path / "documents")
+    frame(spark, texts).orderBy("doc_id").coalesce(1).write.option("maxRecordsPerFile", 250).parquet(path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")  # as if the corpus were large
+    try:
+        packed = packing.pack_documents(spark.read.parquet(path), 256, with_ids=True, in_order=True)
+        assert "Exchange hashpartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    whole = {(r.doc_id, r.start): r.ids for r in packing.pack_documents(spark.read.parquet(path), 256, with_ids=True).collect()}
+    rows = packing.pack_in_order(spark.read.parquet(path), 256, with_ids=True, room=9000).orderBy("sequence_id", "offset").collect()
+    assert {(r.doc_id, r.start): r.ids for r in rows} == whole and len(rows) == len(whole)
+    ends, places = defaultdict(int), defaultdict(list)
+    for row in rows:
+        assert row.offset == ends[row.sequence_id]
+        ends[row.sequence_id] += row.length
+        places[row.sequence_id].append(row.doc_id)
+    assert max(ends.values()) <= 256 and sorted(ends) == list(range(len(ends)))
+    assert max(max(ids) - min(ids) for ids in places.values()) < 150  # a stretch holds fewer documents than a file
+
+
 def test_a_source_without_words_takes_no_part(spark):
     rows = mixing.mixing_report(frame(spark, ["a b c d", None, "e f", " "], sources=["x", "empty"])).collect()
     assert {r.doc_id: (r.size, r.taken > 0) for r in rows} == {0: (4, True), 1: (0, False), 2: (2, True), 3: (0, False)}
